@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 _lgamma = np.frompyfunc(math.lgamma, 1, 1)
 
@@ -91,12 +92,12 @@ def f_upper_p(f, d1, d2):
     return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _t_p_udf(t: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series(t_two_sided_p(t.to_numpy(dtype=float, na_value=np.nan), df.to_numpy(dtype=float, na_value=np.nan)))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _f_p_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
     return pd.Series(
         f_upper_p(

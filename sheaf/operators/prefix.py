@@ -83,7 +83,7 @@ def hash_rank(
     d = d.withColumn(out, (F.row_number().over(w) - 1 + F.col("__off")).cast("long"))
     if size_col:
         d = d.withColumn(size_col, F.col("__n"))
-    return _drop_const(d.drop("__u", "__n", "__b", "__off"), by)
+    return _drop_const(d.drop(*[c for c in ("__u", "__n", "__b", "__off") if c != size_col]), by)
 
 
 def running_totals(

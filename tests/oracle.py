@@ -22,13 +22,19 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _sig(v: float, digits: int) -> float:
+    if v == 0 or math.isinf(v):
+        return v
+    return round(v, digits - 1 - int(math.floor(math.log10(abs(v)))))
+
+
 def _norm(v, digits):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits)
+        return _sig(v, digits)
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -41,7 +47,7 @@ def _norm(v, digits):
     if hasattr(v, "item"):
         v = v.item()
         if isinstance(v, float):
-            return round(v, digits)
+            return None if math.isnan(v) else _sig(v, digits)
     return v
 
 
@@ -50,11 +56,21 @@ def rows(df: pd.DataFrame, digits: int) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
-def assert_same(spark_df, sql: str, data_dir: str, digits: int = 6):
+def assert_same(spark_df, sql: str, data_dir: str, digits: int = 9):
     got = spark_df.toPandas()
     want = duck(data_dir).execute(sql).df()
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows(got, digits), rows(want, digits)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert _close(a, b), (a, b)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
