@@ -23,6 +23,11 @@ UNIFORM_SQL_MACRO = (
 )
 
 
+def uniform_sql(text_expr: str) -> str:
+    """The keyed uniform as a DuckDB expression over a text expression 'seed:salt:key'."""
+    return f"(((('0x' || substr(md5({text_expr}), 1, 13))::BIGINT)::DOUBLE + 0.5) / 4503599627370496.0)"
+
+
 def _key_text(seed, salt: str, parts) -> Column:
     cols = [F.lit(str(seed)), F.lit(str(salt))]
     for p in parts:

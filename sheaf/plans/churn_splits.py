@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheaf.functions.random import uniform_sql
 from sheaf.operators import split as S
 from sheaf.plans.subscribers import CLEAN_SUBSCRIBERS_SQL, FeatureSpec, clean_table
 from sheaf.sources.sinks import write_partitioned, write_table
@@ -98,7 +99,7 @@ def churn_mixup(spark: SparkSession, data_dir: str, p: float = 0.8, seed=HOLDOUT
 
 def _ranked_sql(salt: str, seed=HOLDOUT_SEED, source: str = "clean") -> str:
     return (
-        f"SELECT *, row_number() OVER (ORDER BY u('{seed}:{salt}:' || customer_id), customer_id) - 1 AS p, "
+        f"SELECT *, row_number() OVER (ORDER BY {uniform_sql(f"'{seed}:{salt}:' || customer_id")}, customer_id) - 1 AS p, "
         f"count(*) OVER () AS n FROM {source}"
     )
 
@@ -122,7 +123,7 @@ SELECT customer_id, p AS position FROM r
 
 CHURN_STRATIFIED_FOLDS_SQL = f"""
 WITH clean AS ({CLEAN_SUBSCRIBERS_SQL}),
-r AS (SELECT *, row_number() OVER (PARTITION BY churn_flag ORDER BY u('{STRATIFIED_SEED}:stratified:' || customer_id), customer_id) - 1 AS p FROM clean),
+r AS (SELECT *, row_number() OVER (PARTITION BY churn_flag ORDER BY {uniform_sql(f"'{STRATIFIED_SEED}:stratified:' || customer_id")}, customer_id) - 1 AS p FROM clean),
 o AS (SELECT churn_flag, sum(c) OVER (ORDER BY churn_flag NULLS FIRST) - c AS off FROM (SELECT churn_flag, count(*) AS c FROM clean GROUP BY 1))
 SELECT customer_id, r.churn_flag, ((p + off) % 5)::INT AS fold
 FROM r JOIN o ON r.churn_flag IS NOT DISTINCT FROM o.churn_flag

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheaf.functions.random import uniform_sql
 from sheaf.operators.encode import DummyEncoder, Standardizer, cut_edges_columns, fit_levels, level_counts, long_form
 from sheaf.operators.prefix import exact_quantiles
 from sheaf.operators.stats import describe_numeric, null_safe_join, shares, table_info, top_values, unpivot
@@ -358,7 +359,7 @@ UNION ALL SELECT target, kind, "distinct"::BIGINT, NULL, nonnull::BIGINT FROM t
 
 _TV_FULL_SQL = f"""
 clean AS ({CLEAN_SUBSCRIBERS_SQL}),
-hk AS (SELECT *, row_number() OVER (ORDER BY u('42:holdout:' || customer_id), customer_id) - 1 AS p,
+hk AS (SELECT *, row_number() OVER (ORDER BY {uniform_sql("'42:holdout:' || customer_id")}, customer_id) - 1 AS p,
        count(*) OVER () AS n FROM clean),
 tvc AS (SELECT * FROM hk WHERE p >= floor(0.25 * n))
 """

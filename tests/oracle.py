@@ -9,7 +9,6 @@ import os
 import duckdb
 import pandas as pd
 
-from sheaf.functions.random import UNIFORM_SQL_MACRO
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -18,7 +17,6 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    con.execute(UNIFORM_SQL_MACRO)
     return con
 
 
