@@ -47,11 +47,15 @@ def parse_duration(c) -> Column:
 
 
 def format_duration(c) -> Column:
-    """Seconds -> 'Hh Mm S.SSs' with two decimals on the seconds."""
-    secs = _col(c)
-    h = F.floor(secs / 3600)
-    m = F.floor((secs - h * 3600) / 60)
-    s = secs - h * 3600 - m * 60
+    """Seconds -> 'Hh Mm S.SSs', rounded to hundredths first so seconds never read 60.00.
+
+    The value is first rounded to microseconds, so sums that differ only in
+    the last bits (from a different addition order) format the same.
+    """
+    cs = F.round(F.round(_col(c), 6) * 100).cast("bigint")
+    h = F.floor(cs / 360000)
+    m = F.pmod(F.floor(cs / 6000), F.lit(60))
+    s = F.pmod(cs, F.lit(6000)) / 100.0
     return F.format_string("%dh %dm %.2fs", h.cast("bigint"), m.cast("bigint"), s)
 
 
