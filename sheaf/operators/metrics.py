@@ -225,5 +225,5 @@ def predicted_class(logits: str) -> Column:
 def softmax_loss(logits: str, label: str, eps: float = 1e-15) -> Column:
     """-ln of the clipped softmax probability of the true class."""
     probs = softmax(logits)
-    p = F.element_at(probs, F.col(label) + 1)
+    p = F.try_element_at(probs, F.col(label) + 1)
     return -F.log(clip_prob(p, eps))
