@@ -300,7 +300,7 @@ FROM s GROUP BY 1, 2
 def _edges_sql(source: str) -> str:
     un = "\nUNION ALL ".join(f"SELECT '{c}' AS \"column\", {c}::DOUBLE AS value FROM {source}" for c in BIN_FIELDS)
     return f"""
-l AS (SELECT * FROM ({un}) WHERE value IS NOT NULL AND NOT isnan(value)),
+l AS (SELECT * FROM ({un}) WHERE value IS NOT NULL AND NOT (value::VARCHAR IN ('nan', '-nan'))),
 mm AS (SELECT "column", min(value) AS lo0, max(value) AS hi0, count(*) AS values FROM l GROUP BY 1),
 w AS (SELECT "column", values, lo0 = hi0 AS same,
         CASE WHEN lo0 = hi0 THEN lo0 - CASE WHEN lo0 = 0 THEN 0.001 ELSE abs(lo0) * 0.001 END ELSE lo0 END AS lo,
@@ -325,14 +325,14 @@ SUBSCRIBER_CUT_BINS_SQL = f"""
 WITH clean AS ({CLEAN_SUBSCRIBERS_SQL}), {_edges_sql('clean')},
 lc AS ({' UNION ALL '.join(f'''SELECT customer_id, '{c}' AS "column", {c}::DOUBLE AS value FROM clean''' for c in BIN_FIELDS)})
 SELECT customer_id, lc."column",
-  CASE WHEN value IS NOT NULL AND NOT isnan(value) THEN len(list_filter(e.edges[2:5], lambda x: x < lc.value)) END::INT AS bin
+  CASE WHEN value IS NOT NULL AND NOT (value::VARCHAR IN ('nan', '-nan')) THEN len(list_filter(e.edges[2:5], lambda x: x < lc.value)) END::INT AS bin
 FROM lc LEFT JOIN e USING ("column")
 """
 
 SUBSCRIBER_QUANTILE_BINS_SQL = f"""
 WITH clean AS ({CLEAN_SUBSCRIBERS_SQL}),
 l AS (SELECT * FROM ({' UNION ALL '.join(f"SELECT '{c}' AS feature, {c}::DOUBLE AS value FROM clean" for c in BIN_FIELDS)})
-      WHERE value IS NOT NULL AND NOT isnan(value)),
+      WHERE value IS NOT NULL AND NOT (value::VARCHAR IN ('nan', '-nan'))),
 q AS (SELECT feature, quantile_cont(value, [0, 0.25, 0.5, 0.75, 1]) AS e FROM l GROUP BY 1),
 g AS (SELECT feature, k::INT AS bin, e[k + 1] AS lo, e[k + 2] AS hi, e FROM q, range(4) t(k)),
 b AS (SELECT l.feature, len(list_filter(q.e[2:4], lambda x: x <= l.value)) AS bin FROM l JOIN q USING (feature)),

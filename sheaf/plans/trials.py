@@ -381,7 +381,7 @@ TRIAL_LOG_UPSERT_SQL = UPSERT_SQL
 
 _COMPLETED_SQL = f"""
 SELECT *, split_part(study, '-', 1) IN ({', '.join(repr(k) for k in MINIMISED_KINDS)}) AS mn
-FROM ({UPSERT_SQL}) WHERE state = 'COMPLETE' AND value IS NOT NULL AND NOT isnan(value)
+FROM ({UPSERT_SQL}) WHERE state = 'COMPLETE' AND value IS NOT NULL AND NOT (value::VARCHAR IN ('nan', '-nan'))
 """
 
 TRIAL_LEADERBOARD_SQL = f"""
@@ -421,9 +421,9 @@ FROM e
 TRIAL_EARLY_STOP_POINTS_SQL = """
 WITH h AS (SELECT DISTINCT study, number, epoch, val_loss AS v FROM epoch_history WHERE val_loss IS NOT NULL),
 p AS (SELECT *, row_number() OVER w - 1 AS pos,
-        min(CASE WHEN NOT isnan(v) THEN v END) OVER (PARTITION BY study, number ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_best
+        min(CASE WHEN NOT (v::VARCHAR IN ('nan', '-nan')) THEN v END) OVER (PARTITION BY study, number ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_best
       FROM h WINDOW w AS (PARTITION BY study, number ORDER BY epoch)),
-i AS (SELECT *, CASE WHEN isnan(v) THEN false WHEN prev_best IS NULL THEN true ELSE v < prev_best END AS imp FROM p),
+i AS (SELECT *, CASE WHEN (v::VARCHAR IN ('nan', '-nan')) THEN false WHEN prev_best IS NULL THEN true ELSE v < prev_best END AS imp FROM p),
 l AS (SELECT *, max(CASE WHEN imp THEN pos END) OVER (PARTITION BY study, number ORDER BY epoch
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lip FROM i),
 s AS (SELECT *, CASE WHEN lip IS NULL THEN pos + 1 ELSE pos - lip END AS streak FROM l),
@@ -436,7 +436,7 @@ FROM st LEFT JOIN b USING (study, number)
 
 TRIAL_MEDIAN_PRUNE_SQL = f"""
 WITH h AS (SELECT DISTINCT study, number, epoch AS step, val_accuracy AS v FROM epoch_history
-           WHERE split_part(study, '-', 1) = 'forest' AND val_accuracy IS NOT NULL AND NOT isnan(val_accuracy)),
+           WHERE split_part(study, '-', 1) = 'forest' AND val_accuracy IS NOT NULL AND NOT (val_accuracy::VARCHAR IN ('nan', '-nan'))),
 b AS (SELECT *, max(v) OVER (PARTITION BY study, number ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best FROM h),
 last AS (SELECT study, number, max(step) AS last_step FROM b GROUP BY ALL),
 mx AS (SELECT study, max(last_step) AS m FROM last GROUP BY 1),
