@@ -147,3 +147,33 @@ def right_closed_bin(x: Column, edges: Column, bins: int = 5) -> Column:
     """Bin index of x for right-closed bins (e_i, e_{i+1}]: count of inner edges below x."""
     inner = F.slice(edges, 2, bins - 1)
     return F.when(x.isNotNull(), F.size(F.filter(inner, lambda e: e < x)).cast("int"))
+
+
+@dataclass
+class ArrayScaler:
+    """Standardises every position of an ``array<double>`` column with moments fitted on training rows.
+
+    Fitting explodes (position, value) pairs and aggregates per position, so
+    the driver receives one mean and one population deviation per feature.
+    """
+
+    means: list[float]
+    deviations: list[float]
+
+    @classmethod
+    def fit(cls, df: DataFrame, col: str = "features") -> "ArrayScaler":
+        stats = (
+            df.select(F.posexplode(col).alias("i", "x"))
+            .groupBy("i")
+            .agg(F.avg("x").alias("m"), F.stddev_pop("x").alias("s"))
+            .orderBy("i")
+            .collect()
+        )
+        means = [float(r["m"]) for r in stats]
+        devs = [1.0 if (r["s"] is None or r["s"] == 0) else float(r["s"]) for r in stats]
+        return cls(means, devs)
+
+    def column(self, col: str = "features") -> Column:
+        m = F.array(*[F.lit(v) for v in self.means])
+        s = F.array(*[F.lit(v) for v in self.deviations])
+        return F.zip_with(F.zip_with(F.col(col), m, lambda x, mu: x - mu), s, lambda d, sd: d / sd)
