@@ -50,8 +50,10 @@ def daily_ohlcv(minutes: DataFrame, by: list[str] | None = None) -> DataFrame:
     m = minutes.select(*by, utc_day(F.col("ts")).alias("day"), "tick_id", "feed", "ts",
                        *[present(c).alias(c) for c in PRICES], present("volume").alias("volume"))
     # Level 1: one row per tick; replays collapse in the partial aggregate.
-    one = m.groupBy(*by, "day", "tick_id").agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in ["feed", "ts"] + PRICES + ["volume"]]
+    # Copies are identical, so the feed joins the key and every buffer is a
+    # double: the aggregation stays a hash aggregation with no sort.
+    one = m.groupBy(*by, "day", "tick_id", "feed").agg(
+        F.max("ts").alias("ts"), *[F.max(c).alias(c) for c in PRICES + ["volume"]]
     )
     # First and last by (ts, feed, tick_id) among bars that have the value:
     # min/max of a struct ignores the null structs of bars without it.
@@ -84,12 +86,14 @@ INGEST_RULES = ["not_whole_minute", "non_positive_price", "negative_volume", "in
 
 def checked_ticks(raw: DataFrame) -> DataFrame:
     """One row per tick_id with NaN made null and ``rule``: the first failed check, or null."""
-    cols = ["feed", "symbol", "ts", *PRICES, "volume", "received_at"]
-    one = raw.groupBy("tick_id").agg(*[F.first(c).alias(c) for c in cols])
+    # Rows equal in tick_id are exact copies, so a whole-row distinct (a hash
+    # aggregation without buffers) leaves one row per tick.
+    one = raw.select("tick_id", "feed", "symbol", "ts", *PRICES, "volume", "received_at").dropDuplicates()
     clean = one.select("tick_id", "feed", "symbol", "ts", *[present(c).alias(c) for c in PRICES],
                        present("volume").alias("volume"), "received_at")
-    per_bar = clean.groupBy("feed", "symbol", "ts").agg(F.count(F.lit(1)).alias("__ticks"))
-    j = clean.join(per_bar, ["feed", "symbol", "ts"])
+    # Ticks sharing one (feed, symbol, ts) are counted with a window keyed by
+    # that minute bar: a handful of rows per key, one scan, no self join.
+    j = clean.withColumn("__ticks", F.count(F.lit(1)).over(Window.partitionBy("feed", "symbol", "ts")))
     o, h, lo, c = (F.col(x) for x in PRICES)
     nonpos = F.coalesce(*[F.when(F.col(x) <= 0, True) for x in PRICES], F.lit(False))
     all_prices = o.isNotNull() & h.isNotNull() & lo.isNotNull() & c.isNotNull()
@@ -280,7 +284,7 @@ def tick_close_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: in
     tenth of all bars is summarised in parallel instead of in one task.
     """
     t = ticks(spark, data_dir)
-    one = t.groupBy("tick_id").agg(F.first("symbol").alias("symbol"), F.first(present("close")).alias("close"))
+    one = t.select("tick_id", "symbol", present("close").alias("close")).dropDuplicates()
     ok = one.where(F.col("close").isNotNull())
     g = ok.groupBy("symbol").agg(
         F.percentile_approx("close", QUANTILES, accuracy).alias("v"), F.count(F.lit(1)).alias("n")
