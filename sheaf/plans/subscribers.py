@@ -286,3 +286,20 @@ SELECT customer_id, coalesce(gender, '0') AS gender, coalesce(partner, '0') AS p
   coalesce(monthly_charges, 0) AS monthly_charges
 FROM (SELECT DISTINCT * FROM subscribers)
 """
+
+
+def subscriber_feature_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules broken by the model input before nulls are filled: NaN, infinite, null values, missing columns.
+
+    The recoded flags, indicators and numeric fields are checked in one
+    aggregation over the clean table; an empty result means every feature is
+    usable as it is.
+    """
+    from sheaf.operators.table import validate_features
+
+    clean = clean_table(spark, data_dir)
+    spec = FeatureSpec.fit(clean)
+    raw_numeric = {f: F.col(f).cast("double") for f in NUMERIC_FIELDS}
+    cols = [(n, raw_numeric.get(n, e)) for n, e in spec.pairs()]
+    wide = clean.select(*[e.cast("double").alias(n) for n, e in cols])
+    return validate_features(wide, [n for n, _ in cols], expected=spec.names)
