@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sheaf.functions.random import uniform_sql
 from sheaf.operators import split as S
 from sheaf.plans.subscribers import CLEAN_SUBSCRIBERS_SQL, FeatureSpec, clean_table
+from sheaf.session import output_dir
 from sheaf.sources.sinks import write_partitioned, write_table
 
 HOLDOUT_SEED = 42
@@ -28,7 +29,8 @@ def trainval(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_holdout_kfold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fixed test quarter plus five folds over the rest, written as an assignment table."""
     out = assignments(spark, data_dir).select("customer_id", "role", "fold")
-    if out_dir is not None:
+    out_dir = output_dir(spark, out_dir, "holdout-kfold")
+    if out_dir:
         return write_table(out, os.path.join(out_dir, "assignment"))
     return out
 
@@ -51,10 +53,11 @@ def churn_validation_holdout(spark: SparkSession, data_dir: str, frac: float = 0
 
 def churn_rotating_folds(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5,
                          seed=HOLDOUT_SEED) -> DataFrame:
-    """Rotating test blocks; with ``out_dir`` each fold and role is written as its own folder."""
+    """Rotating test blocks; each fold and role is written as its own CSV folder under ``out_dir`` (by default a new folder)."""
     clean = clean_table(spark, data_dir)
     folds = S.rotating_folds(clean, "customer_id", k=k, seed=seed)
-    if out_dir is not None:
+    out_dir = output_dir(spark, out_dir, "rotating-folds")
+    if out_dir:
         spec = FeatureSpec.fit(clean)
         wide = folds.select(
             "fold", "role", "customer_id", *[e.alias(n) for n, e in spec.pairs()], F.col("churn_flag").alias("label")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sheaf.operators.search import TrialResult, params_from_rows, run_search
 from sheaf.plans import prices as P
 from sheaf.plans.trials import sample_params
-from sheaf.session import work_dir
+from sheaf.session import output_dir, work_dir
 from sheaf.sources.tables import read_table
 
 
@@ -51,8 +51,9 @@ def backtest(spark: SparkSession, data_dir: str):
 def daily_forecaster_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Actual daily closes beside next-day predictions on train and test window targets.
 
-    With ``out_dir`` the fitted forecaster and the per-symbol test metrics
-    (MSE, MAE, RMSE, R2, RMSLE in price units) are written there.
+    The fitted forecaster and the per-symbol test metrics (MSE, MAE, RMSE,
+    R2, RMSLE in price units) are written to ``out_dir`` (a new folder under
+    the checkpoint folder by default).
     """
     scaled, model, pred = backtest(spark, data_dir)
     wide = pred.groupBy("symbol", "day").agg(
@@ -60,7 +61,8 @@ def daily_forecaster_backtest(spark: SparkSession, data_dir: str, out_dir: str |
         F.max(F.when(F.col("role") == "test", F.col("pred"))).alias("test_pred"),
     )
     out = scaled.select("symbol", "day", F.col("close").alias("actual")).join(wide, ["symbol", "day"], "left")
-    if out_dir is not None:
+    out_dir = output_dir(spark, out_dir, "forecaster-backtest")
+    if out_dir:
         model.write().overwrite().save(os.path.join(out_dir, "forecaster"))
         test = out.where(F.col("test_pred").isNotNull()).select("symbol", F.col("actual").alias("y"),
                                                                  F.col("test_pred").alias("pred"))

@@ -16,6 +16,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sheaf.session import output_dir
 from sheaf.sources.sinks import write_partitioned, write_table
 from sheaf.sources.tables import read_table
 
@@ -112,7 +113,7 @@ TICK_COLUMNS = ["tick_id", "feed", "symbol", "ts_time", "day", "open", "high", "
 
 
 def tick_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean minute bars; with ``out_dir``, written by day with a quarantine of bad bars.
+    """Clean minute bars, written by day to ``out_dir`` (by default a new folder) with a quarantine of bad bars.
 
     The bar table is written with dynamic partition overwrite, so a load that
     stopped halfway and is run again rewrites the days it covers and never
@@ -123,8 +124,7 @@ def tick_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         "tick_id", "feed", "symbol", F.timestamp_seconds("ts").alias("ts_time"), utc_day(F.col("ts")).alias("day"),
         *PRICES, "volume", "received_at",
     )
-    if out_dir is None:
-        return good
+    out_dir = output_dir(spark, out_dir, "tick-ingest")
     write_table(checked.where(F.col("rule").isNotNull()).select("tick_id", "rule"), os.path.join(out_dir, "quarantine"))
     write_partitioned(good, os.path.join(out_dir, "bars"), ["day"], mode="overwrite", dynamic=True)
     return spark.read.parquet(os.path.join(out_dir, "bars")).select(*TICK_COLUMNS)

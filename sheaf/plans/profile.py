@@ -18,6 +18,7 @@ from sheaf.operators.prefix import exact_quantiles
 from sheaf.operators.stats import describe_numeric, null_safe_join, shares, table_info, top_values, unpivot
 from sheaf.plans.churn_splits import _TRAINVAL_SQL, assignments
 from sheaf.plans.subscribers import ADDON_FIELDS, CLEAN_SUBSCRIBERS_SQL, NUMERIC_FIELDS, SHARE_FIELDS, clean_table
+from sheaf.session import output_dir
 from sheaf.sources.sinks import write_table
 from sheaf.sources.tables import SCHEMAS, read_table
 
@@ -186,7 +187,8 @@ def fit_scaler(spark: SparkSession, data_dir: str, cols=BIN_FIELDS) -> tuple[Sta
 
 def subscriber_standard_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     scaler, roles = fit_scaler(spark, data_dir)
-    if out_dir is not None:
+    out_dir = output_dir(spark, out_dir, "standard-scale")
+    if out_dir:
         write_table(scaler.table(spark), os.path.join(out_dir, "scaler"))
     pairs = [(c, scaler.column(c)) for c in BIN_FIELDS]
     return long_form(roles, ["customer_id"], pairs, name_col="feature", value_col="z")
@@ -213,7 +215,8 @@ def one_hot_encoder(spark: SparkSession, data_dir: str) -> tuple[DummyEncoder, D
 def subscriber_one_hot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     enc, roles = one_hot_encoder(spark, data_dir)
     flagged = roles.withColumn("__bad", enc.unseen())
-    if out_dir is not None:
+    out_dir = output_dir(spark, out_dir, "one-hot")
+    if out_dir:
         write_table(
             flagged.where(F.col("__bad").isNotNull()).select("customer_id", F.col("__bad").alias("field")),
             os.path.join(out_dir, "rejects"),

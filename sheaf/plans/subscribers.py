@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sheaf.functions.text import yes_no
 from sheaf.operators.encode import DummyEncoder, fit_levels, long_form
 from sheaf.sources.sinks import write_table
+from sheaf.session import output_dir
 from sheaf.sources.tables import SCHEMAS, read_table
 
 FLAG_FIELDS = ["partner", "dependents", "phone_service", "paperless_billing", "churn"]
@@ -123,10 +124,9 @@ def ingest_counts(cleaned: DataFrame) -> DataFrame:
 
 
 def subscriber_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean subscriber table; with ``out_dir``, also writes clean, quarantine and counts tables."""
+    """Clean subscriber table; writes the clean, quarantine and counts tables to ``out_dir`` (by default a new folder)."""
+    out_dir = output_dir(spark, out_dir, "subscriber-ingest")
     cleaned = clean_subscribers(read_table(spark, data_dir, "subscribers"))
-    if out_dir is None:
-        return cleaned.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
     staged = write_table(cleaned, os.path.join(out_dir, "_staged"))
     write_table(
         staged.where(F.col("reason").isNotNull()).select("customer_id", "reason"),
@@ -137,8 +137,9 @@ def subscriber_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean subscriber table (the ingest result) for downstream jobs."""
-    return subscriber_ingest(spark, data_dir)
+    """The clean subscriber table (the rows the ingest writes), computed for downstream jobs."""
+    cleaned = clean_subscribers(read_table(spark, data_dir, "subscribers"))
+    return cleaned.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
 def recode(c: str):
@@ -187,7 +188,8 @@ def subscriber_feature_table(spark: SparkSession, data_dir: str, out_dir: str |
     clean = clean_table(spark, data_dir)
     spec = FeatureSpec.fit(clean)
     table = spec.long(clean)
-    if out_dir is not None:
+    out_dir = output_dir(spark, out_dir, "subscriber-features")
+    if out_dir:
         spark.createDataFrame([(i, n) for i, n in enumerate(spec.names)], "position int, feature string").write.mode(
             "overwrite"
         ).parquet(os.path.join(out_dir, "feature_list"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sheaf.functions.random import keyed_uniform
 from sheaf.operators.tuning import latest_per_key, rank_top, running_progress
-from sheaf.session import work_dir
+from sheaf.session import output_dir, work_dir
 from sheaf.sources.sinks import write_partitioned
 from sheaf.sources.tables import read_table
 
@@ -92,10 +92,9 @@ def upserted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trial_log_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Current trials from the snapshot log; with ``out_dir`` merged into the stored table there."""
+    """Current trials from the snapshot log, merged into the stored table under ``out_dir`` (by default a new folder)."""
     log = read_table(spark, data_dir, "trial_log")
-    if out_dir is None:
-        return current_trials(latest_snapshots(log)).select(*TRIAL_COLUMNS)
+    out_dir = output_dir(spark, out_dir, "trial-store")
     stored = merge_snapshots(spark, log, os.path.join(out_dir, "trials"))
     return current_trials(stored).select(*TRIAL_COLUMNS)
 
@@ -153,10 +152,11 @@ def trial_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trials_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Long table of trial parameters and extra metrics; wide views per study kind with ``out_dir``."""
+    """Long table of trial parameters and extra metrics; wide views per study kind go to ``out_dir``."""
     trials = upserted(spark, data_dir)
     long = trial_entries(trials)
-    if out_dir is not None:
+    out_dir = output_dir(spark, out_dir, "trials-table")
+    if out_dir:
         wide_views(long, os.path.join(out_dir, "trials_wide"))
     return long
 

@@ -50,3 +50,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared checkpoint folder for one job's tables."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def output_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """``out_dir`` when given, else a new folder for this job's tables under the shared checkpoint folder."""
+    return out_dir if out_dir else work_dir(spark, name)
