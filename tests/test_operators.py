@@ -197,3 +197,27 @@ def test_tick_ingest_rerun_does_not_duplicate_days(spark, sf_small, scratch):
     second = prices.tick_ingest(spark, sf_small, out_dir=scratch).count()
     assert first == second == prices.tick_ingest(spark, sf_small).count()
     assert os.path.isdir(os.path.join(scratch, "quarantine"))
+
+
+def test_param_grid_numbers_runs_with_the_last_axis_fastest(spark):
+    import itertools
+
+    from sheaf.operators.tuning import param_grid
+    from sheaf.plans.sweeps import SWEEP_GRID
+
+    got = [tuple(r) for r in param_grid(spark, SWEEP_GRID).orderBy("iteration").collect()]
+    want = [(i + 1, *combo) for i, combo in enumerate(itertools.product(*[v for _, v in SWEEP_GRID]))]
+    assert got == want and len(got) == 486
+
+
+def test_pending_runs_match_a_set_difference(spark):
+    from sheaf.operators.tuning import pending_runs
+
+    axes = [("a", ["x", "y"]), ("b", ["1", "2", "3"])]
+    done = spark.createDataFrame([("s1", 1), ("s1", 2), ("s1", 5), ("s2", 6)], "sheet string, iteration int")
+    got = sorted((r["sheet"], r["iteration"], r["first_pending"]) for r in pending_runs(done, done, ["sheet"], axes).collect())
+    want = []
+    for sheet, have in (("s1", {1, 2, 5}), ("s2", {6})):
+        missing = [i for i in range(1, 7) if i not in have]
+        want += [(sheet, i, int(i == missing[0])) for i in missing]
+    assert got == sorted(want)
