@@ -126,7 +126,10 @@ def tick_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
     out_dir = output_dir(spark, out_dir, "tick-ingest")
     write_table(checked.where(F.col("rule").isNotNull()).select("tick_id", "rule"), os.path.join(out_dir, "quarantine"))
-    write_partitioned(good, os.path.join(out_dir, "bars"), ["day"], mode="overwrite", dynamic=True)
+    # Range-partitioning by (day, tick_id) gives each task a contiguous run of
+    # days, so a day is written by few tasks and a heavy day is split.
+    ordered = good.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "day", "tick_id")
+    write_partitioned(ordered, os.path.join(out_dir, "bars"), ["day"], mode="overwrite", dynamic=True)
     return spark.read.parquet(os.path.join(out_dir, "bars")).select(*TICK_COLUMNS)
 
 

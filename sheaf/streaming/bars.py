@@ -63,9 +63,13 @@ class DailyBarMerger:
         stage = work_dir(spark, f"bars-batch-{batch_id}")
         merged.write.mode("overwrite").parquet(stage)
         staged = spark.read.parquet(stage)
-        write_partitioned(staged, self.tick_store, ["day"], mode="overwrite", dynamic=True)
+        # Contiguous runs of days per task keep the number of files per day small.
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        write_partitioned(staged.repartitionByRange(parts, "day", "tick_id"), self.tick_store, ["day"],
+                          mode="overwrite", dynamic=True)
         bars = daily_ohlcv(staged.drop("day"))
-        write_partitioned(bars, self.bar_table, ["day"], mode="overwrite", dynamic=True)
+        write_partitioned(bars.repartitionByRange(parts, "day", "symbol"), self.bar_table, ["day"],
+                          mode="overwrite", dynamic=True)
 
 
 def run_daily_bars(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
