@@ -196,3 +196,28 @@ def test_spline_knots_are_sorted_and_padded(spark, sf_small):
         ks = [knots[i] for i in sorted(knots)]
         assert len(ks) == 5 + 1 + 2 * 3
         assert all(a <= b for a, b in zip(ks, ks[1:]))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_feature_validation_counts_nulls_of_the_clean_table(spark, folder):
+    from sheaf.plans import subscribers
+
+    data = _dir(folder)
+    got = {(r["feature"], r["rule"]): r["rows"] for r in subscribers.subscriber_feature_validation(spark, data).collect()}
+    clean = subscribers.clean_table(spark, data).toPandas()
+    for f in subscribers.NUMERIC_FIELDS:
+        nulls = int(clean[f].isna().sum())
+        assert got.get((f, "null"), 0) + got.get((f, "nan"), 0) == nulls
+    assert all(rule in ("null", "nan", "infinite") for _, rule in got)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_group_mean_intervals_hold_the_means(spark, folder):
+    data = _dir(folder)
+    rows = sweeps.sweep_group_mean_ci(spark, data, rounds=50).collect()
+    means = {(r["parameter"], r["value"]): (r["mean_accuracy"], r["runs"])
+             for r in sweeps.sweep_group_means(spark, data).collect()}
+    for r in rows:
+        assert (r["mean_accuracy"], r["runs"]) == pytest.approx(means[(r["parameter"], r["value"])])
+        if r["runs"] > 1:
+            assert r["ci_low"] <= r["ci_high"]
