@@ -221,3 +221,20 @@ def test_group_mean_intervals_hold_the_means(spark, folder):
         assert (r["mean_accuracy"], r["runs"]) == pytest.approx(means[(r["parameter"], r["value"])])
         if r["runs"] > 1:
             assert r["ci_low"] <= r["ci_high"]
+
+
+def test_rotating_folds_are_written_one_folder_per_fold_and_role(spark, sf_small, scratch):
+    from sheaf.plans import churn_splits
+
+    folds = churn_splits.churn_rotating_folds(spark, sf_small, out_dir=scratch).collect()
+    root = os.path.join(scratch, "folds")
+    written = spark.read.option("header", "true").csv(root)
+    assert {"fold", "role", "customer_id", "tenure", "label"} <= set(written.columns)
+    for fold in range(5):
+        for role in ("train", "val", "test"):
+            assert os.path.isdir(os.path.join(root, f"fold={fold}", f"role={role}"))
+    got = sorted((int(r["fold"]), r["role"], r["customer_id"]) for r in written.select("fold", "role", "customer_id").collect())
+    assert got == sorted((r["fold"], r["role"], r["customer_id"]) for r in folds)
+    # Every customer is tested at most once across the rotations.
+    tested = [r["customer_id"] for r in folds if r["role"] == "test"]
+    assert len(tested) == len(set(tested))
