@@ -221,3 +221,30 @@ def test_pending_runs_match_a_set_difference(spark):
         missing = [i for i in range(1, 7) if i not in have]
         want += [(sheet, i, int(i == missing[0])) for i in missing]
     assert got == sorted(want)
+
+
+def test_search_saves_every_five_trials_and_resumes_after_a_stop(spark, scratch):
+    from sheaf.operators.search import TrialResult, run_search
+
+    calls = []
+    trials = {i: {"x": i} for i in range(8)}
+
+    def failing(number, params, finished):
+        calls.append(number)
+        if number == 6:
+            raise RuntimeError("stopped")  # a made-up interruption
+        return TrialResult("COMPLETE", float(params["x"]))
+
+    with pytest.raises(RuntimeError):
+        run_search(spark, "study-a", trials, failing, scratch, save_every=5)
+    assert calls == [0, 1, 2, 3, 4, 5, 6]
+    calls.clear()
+
+    def ok(number, params, finished):
+        calls.append(number)
+        assert [r.value for r in finished][:5] == [0.0, 1.0, 2.0, 3.0, 4.0]
+        return TrialResult("COMPLETE", float(params["x"]))
+
+    log = run_search(spark, "study-a", trials, ok, scratch, save_every=5)
+    assert calls == [5, 6, 7]
+    assert sorted(r["number"] for r in log.collect()) == list(range(8))
