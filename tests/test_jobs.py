@@ -238,3 +238,14 @@ def test_rotating_folds_are_written_one_folder_per_fold_and_role(spark, sf_small
     # Every customer is tested at most once across the rotations.
     tested = [r["customer_id"] for r in folds if r["role"] == "test"]
     assert len(tested) == len(set(tested))
+
+
+def test_image_validation_fails_without_a_valid_train_image(spark, scratch):
+    # Made-up images: the only train image is truncated, the test image is fine.
+    rows = [(1, "train", 3, 28, 28, [0] * 700), (2, "test", 4, 28, 28, [255] * 784)]
+    spark.createDataFrame(rows, "image_id bigint, role string, label int, height int, width int, pixels array<int>") \
+        .write.parquet(os.path.join(scratch, "digit_images.parquet"))
+    with pytest.raises(ValueError):
+        digits.digit_image_validation(spark, scratch, out_dir=os.path.join(scratch, "out"))
+    bad = spark.read.parquet(os.path.join(scratch, "out", "violations")).collect()
+    assert [(r["image_id"], r["rule"], r["pixel_count"]) for r in bad] == [(1, "bad_size", 700)]
