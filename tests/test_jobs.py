@@ -249,3 +249,15 @@ def test_image_validation_fails_without_a_valid_train_image(spark, scratch):
         digits.digit_image_validation(spark, scratch, out_dir=os.path.join(scratch, "out"))
     bad = spark.read.parquet(os.path.join(scratch, "out", "violations")).collect()
     assert [(r["image_id"], r["rule"], r["pixel_count"]) for r in bad] == [(1, "bad_size", 700)]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_dedup_table_keeps_one_image_per_copy_group(spark, folder, scratch):
+    data = _dir(folder)
+    groups = digits.image_dedup(spark, data, out_dir=scratch).collect()
+    kept = spark.read.parquet(os.path.join(scratch, "images_dedup"))
+    total = read_table(spark, data, "digit_images").count()
+    dropped = {r["image_id"] for r in groups if r["image_id"] != r["keep_id"]}
+    assert kept.count() == total - len(dropped)
+    assert kept.where(F.col("image_id").isin(list(dropped) or [-1])).count() == 0
+    assert kept.groupBy("role", "pixels").count().where(F.col("count") > 1).count() == 0
