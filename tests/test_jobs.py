@@ -261,3 +261,19 @@ def test_dedup_table_keeps_one_image_per_copy_group(spark, folder, scratch):
     assert kept.count() == total - len(dropped)
     assert kept.where(F.col("image_id").isin(list(dropped) or [-1])).count() == 0
     assert kept.groupBy("role", "pixels").count().where(F.col("count") > 1).count() == 0
+
+
+def test_recursive_forecast_stays_finite_and_near_the_train_range(spark, sf_mid):
+    from sheaf.plans import forecasting
+
+    fc = forecasting.daily_recursive_forecast(spark, sf_mid)
+    bounds = prices.daily_minmax_scale(spark, sf_mid).select("symbol", "lo", "hi").distinct()
+    rows = fc.join(bounds, "symbol").collect()
+    assert rows
+    by_symbol = {}
+    for r in rows:
+        assert math.isfinite(r["forecast"])
+        span = r["hi"] - r["lo"]
+        assert r["lo"] - 2 * span <= r["forecast"] <= r["hi"] + 2 * span
+        by_symbol.setdefault(r["symbol"], []).append(r["step"])
+    assert all(sorted(s) == list(range(1, 31)) for s in by_symbol.values())
