@@ -277,3 +277,20 @@ def test_recursive_forecast_stays_finite_and_near_the_train_range(spark, sf_mid)
         assert r["lo"] - 2 * span <= r["forecast"] <= r["hi"] + 2 * span
         by_symbol.setdefault(r["symbol"], []).append(r["step"])
     assert all(sorted(s) == list(range(1, 31)) for s in by_symbol.values())
+
+
+def _auc(scored, label="label", score="score"):
+    from sheaf.operators import metrics as M
+
+    return M.auc_ks(scored, []).first()["auc"]
+
+
+def test_churn_models_beat_their_quality_bars_on_a_thousand_rows(spark):
+    big = _dir("sf0.1")
+    top5 = [r["feature"] for r in churn_models.churn_feature_importance(spark, big).where("rank <= 5").collect()]
+    assert "tenure" in top5 or any(f.startswith("contract_") for f in top5)
+    labels = churn_models.feature_rows(spark, big)[1].select("customer_id", "label")
+    final = churn_models.churn_final_scoring(spark, big).join(labels, "customer_id")
+    assert _auc(final) > 0.7
+    spline = churn_features.churn_spline_model(spark, big).join(labels, "customer_id")
+    assert _auc(spline) > 0.7
