@@ -294,3 +294,14 @@ def test_churn_models_beat_their_quality_bars_on_a_thousand_rows(spark):
     assert _auc(final) > 0.7
     spline = churn_features.churn_spline_model(spark, big).join(labels, "customer_id")
     assert _auc(spline) > 0.7
+
+
+def test_digit_network_beats_its_quality_bar_on_a_thousand_rows(spark, scratch):
+    big = _dir("sf0.1")
+    pred = digits.digit_network_train(spark, big, out_dir=scratch)
+    acc = pred.agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
+    majority = pred.groupBy("label").count().agg(F.max("count")).first()[0] / pred.count()
+    assert acc > 0.9 and acc > majority
+    probs = pred.select("probs").collect()
+    assert all(abs(sum(r["probs"]) - 1.0) < 1e-9 for r in probs)
+    assert os.path.isdir(os.path.join(scratch, "history")) and os.path.isdir(os.path.join(scratch, "model"))
