@@ -259,7 +259,10 @@ class Scanner:
         return [(self.rules[k].kind, s, e) for s, k, e in sorted(found)]
 
 
-scanner = lru_cache(maxsize=4)(Scanner)
+@lru_cache(maxsize=4)
+def scanner(rules: tuple[Rule, ...]) -> Scanner:
+    """One compiled scanner per rule set and Python worker."""
+    return Scanner(rules)
 
 
 def find_secrets(text: Column, rules: Sequence[Rule] = RULES) -> Column:

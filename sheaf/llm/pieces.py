@@ -105,7 +105,10 @@ class ChunkCoder:
         return pa.array(texts, pa.string())
 
 
-coder = lru_cache(maxsize=2)(ChunkCoder)
+@lru_cache(maxsize=2)
+def coder(model_file: str) -> ChunkCoder:
+    """One coder per model file and Python worker."""
+    return ChunkCoder(model_file)
 
 
 def encode(text: Column, model_file: str) -> Column:

@@ -17,6 +17,9 @@ def joined_spans(spans: Column) -> Column:
 
 def span_digest_columns(base: str, kinds: Sequence[str], every: str | None = None) -> list[Column]:
     """Counts per kind and a digest of the ``base`` spans, then ``every`` span (the base ones by default) as text."""
-    counts = [F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     digest = F.sha2(joined_spans(F.col(base)), 256).alias("base_sha256")
-    return [*counts, digest, joined_spans(F.col(every or base)).alias("spans")]
+    return [*map(count, kinds), digest, joined_spans(F.col(every or base)).alias("spans")]
