@@ -25,7 +25,7 @@ from sheaf.llm.words import ranges, slices, text_bytes
 from sheaf.sources.tables import read_table
 
 MARK = "▁"
-SLICE_BYTES = 4 << 20
+SLICE_IDS = 1 << 18
 
 
 class ChunkCoder:
@@ -53,7 +53,7 @@ class ChunkCoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text, without begin or end ids; null counts as empty."""
-        parts = [self._encode(part) for _, part in slices(texts, SLICE_BYTES)]
+        parts = [self._encode(part) for _, part in slices(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     def _encode(self, texts: pa.Array) -> pa.Array:
@@ -81,10 +81,18 @@ class ChunkCoder:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Text of each id list; the library itself decodes lists with special ids or broken UTF-8."""
-        if ids.null_count:
-            ids = pc.if_else(pc.is_valid(ids), ids, pa.scalar([], ids.type))
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        parts, at = [], 0
+        while at < len(ids):
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_IDS, side="right")))
+            parts.append(self._decode(ids.slice(at, to - at)))
+            at = to
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+    def _decode(self, ids: pa.Array) -> pa.Array:
         flat = ids.flatten()
-        offsets = np.append(0, np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))).astype(np.int64)
+        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        offsets = np.append(0, np.cumsum(lengths)).astype(np.int64)
         if not len(flat):
             return pa.array([""] * len(ids), pa.string())
         values = flat.to_numpy()
