@@ -121,3 +121,23 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
+
+
+def word_beginnings(texts: pa.Array, values: np.ndarray, lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of whole words and of their first bytes, for each of ``lengths`` that a word exceeds, and their texts."""
+    found = words(texts, values)
+    codes, docs = [found.code], [found.doc]
+    if len(found.code):
+        value = values[text_bytes(texts)[0]]
+        ends = np.append(found.begin[1:], len(value))
+        part, size = np.zeros(len(found.begin), np.uint64), min(max(lengths) + 1, len(value))
+        powers = _powers(_BASE, size)
+        alive = np.arange(len(found.begin))
+        for k in range(size):
+            at = found.begin[alive] + k
+            alive = alive[(at < ends[alive]) & (value[np.minimum(at, len(value) - 1)] != 0)]
+            if k in lengths:
+                codes.append(mix(part[alive] + np.uint64(k)))
+                docs.append(found.doc[alive])
+            part[alive] += value[found.begin[alive] + k] * powers[k]
+    return np.concatenate(codes), np.concatenate(docs)
