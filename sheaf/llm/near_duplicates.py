@@ -34,7 +34,7 @@ PERCENT = 80
 #: Shingles that a task holds at once: postings of a bucket, or sets of a candidate group.
 TASK_SHINGLES = 1 << 20
 #: Cells of the table of shingle frequencies. Its size is fixed; it only orders shingles, so shared cells do no harm.
-CELLS = 1 << 20
+CELLS = 1 << 22
 
 _STEP = 0xD6E8FEB86659FD93
 
@@ -125,8 +125,8 @@ def _postings(batches: Iterator[pa.RecordBatch], buckets: int, percent: int) ->
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("bucket", pa.int32()), *binary]))
 
 
-def _count_shared(table: pa.Table) -> pa.Table:
-    """(owner, shared): how many of a bucket's first shingles each set has in common with other sets."""
+def _count_shared(table: pa.Table, buckets: int) -> pa.Table:
+    """How many of a bucket's first shingles each set has in common with other sets, packed by ranges of sets."""
     rows = table.to_pylist()
     read = lambda name, kind: [np.frombuffer(r[name], kind) for r in rows]
     single = np.concatenate(read("codes", np.uint64))
@@ -141,7 +141,20 @@ def _count_shared(table: pa.Table) -> pa.Table:
     shared = several[group] | np.isin(single, met) if len(single) else several
     owners, place = np.unique(np.concatenate([owner[shared], *read("known", np.int64)]), return_inverse=True)
     counts = np.bincount(place, np.concatenate([np.ones(int(shared.sum())), *read("counts", np.int64)]), len(owners))
-    return pa.table({"owner": owners, "shared": counts.astype(np.int64)}, pa.schema([("owner", pa.int64()), ("shared", pa.int64())]))
+    part = ((owners >> 32) + (1 << 31)) * buckets >> 32  # owners are sorted, so parts are too
+    cuts = np.searchsorted(part, np.arange(buckets + 1))
+    out = [
+        {"part": int(k), "owners": owners[cuts[k] : cuts[k + 1]].tobytes(), "counts": counts[cuts[k] : cuts[k + 1]].astype(np.int64).tobytes()}
+        for k in np.flatnonzero(np.diff(cuts))
+    ]
+    return pa.Table.from_pylist(out, pa.schema([("part", pa.int32()), ("owners", pa.binary()), ("counts", pa.binary())]))
+
+
+def _add_counts(table: pa.Table) -> pa.Table:
+    owners, counts = (np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table[c]]) for c in ("owners", "counts"))
+    owners, place = np.unique(owners, return_inverse=True)
+    shared = np.bincount(place, counts, len(owners)).astype(np.int64)
+    return pa.table({"a": owners, "shared": shared}, pa.schema([("a", pa.int64()), ("shared", pa.int64())]))
 
 
 def set_columns(text: Column) -> Column:
@@ -182,7 +195,7 @@ def shingle_frequencies(sets: DataFrame) -> np.ndarray:
     pieces, width = 16, CELLS // 16
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
+        total = np.zeros(CELLS, np.int32)
         for batch in batches:
             for row in batch.column("codes"):
                 np.add.at(total, _cell(np.frombuffer(row.as_py(), np.uint64)), 1)
@@ -190,18 +203,18 @@ def shingle_frequencies(sets: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pylist(rows, pa.schema([("piece", pa.int32()), ("counts", pa.binary())]))
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.int64) for c in table["counts"])
-        return pa.table({"piece": table["piece"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+        total = sum(np.frombuffer(c.as_py(), np.int32) for c in table["counts"])
+        return pa.table({"piece": table["piece"][:1], "counts": pa.array([total.astype(np.int32).tobytes()], pa.binary())})
 
     schema = "piece int, counts binary"
     found = sets.select("codes").mapInArrow(count, schema).groupBy("piece").applyInArrow(add, schema).collect()
-    by_piece = {r["piece"]: np.frombuffer(r["counts"], np.int64) for r in found}
-    return np.concatenate([by_piece.get(k, np.zeros(width, np.int64)) for k in range(pieces)])
+    by_piece = {r["piece"]: np.frombuffer(r["counts"], np.int32) for r in found}
+    return np.concatenate([by_piece.get(k, np.zeros(width, np.int32)) for k in range(pieces)])
 
 
 def rare_shingles(codes: Column, frequencies: np.ndarray, percent: int, spark: SparkSession) -> Column:
     """The rarest shingles of a set, one of which any partner shares; those that occur once are left out."""
-    shared = spark.sparkContext.broadcast(frequencies.astype(np.int32))
+    shared = spark.sparkContext.broadcast(frequencies)
 
     @F.arrow_udf("array<bigint>")
     def rare(sets: pa.Array) -> pa.Array:
@@ -345,8 +358,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, task_shingles: int
     total = sets.agg(F.sum("n")).first()[0] or 0
     buckets = 1 + int(total) * (100 - percent + 10) // 100 // task_shingles
     packed = docs.mapInArrow(partial(_postings, buckets=buckets, percent=percent), _POSTINGS)
-    counted = packed.groupBy("bucket").applyInArrow(_count_shared, "owner bigint, shared bigint")
-    counted = counted.groupBy(F.col("owner").alias("a")).agg(F.sum("shared").alias("shared"))
+    counted = packed.groupBy("bucket").applyInArrow(lambda t: _count_shared(t, buckets), "part int, owners binary, counts binary")
+    counted = counted.groupBy("part").applyInArrow(_add_counts, "a bigint, shared bigint")
     needed = 1 + F.floor(F.ceil(F.col("n") * percent / 100) / 10)
     hopeful = classes.join(counted, "a").where(F.col("shared") >= needed).select(F.col("owner").alias("doc_id")).distinct()
     chosen = docs.join(hopeful, "doc_id", "left_semi").select(F.col("doc_id").alias("owner"), packed_sets(F.col("text")).alias("codes"))
