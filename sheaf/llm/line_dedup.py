@@ -12,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheaf.session import work_dir
+from sheaf.sources.sinks import write_table
 from sheaf.sources.tables import read_table
 
 THRESHOLD = 1
 MIN_CHARS = 20
+#: Lines whose hashes may be broadcast: 16 bytes each.
+BROADCAST_LINES = 1_000_000
 _NO_ID = -(1 << 63)
 
 
@@ -94,6 +98,21 @@ def _within_edits(a: Column, b: Column, threshold: int) -> Column:
     return (F.abs(F.size(a) - F.size(b)) <= threshold) & (final["edits"] <= threshold)
 
 
+def could_be_near(a: Column, b: Column, threshold: int) -> Column:
+    """Whether all but ``threshold`` of ``a``'s eighths stand in ``b`` within that many places of their old one.
+
+    Each edit touches one eighth at most, so texts within the threshold always pass.
+    """
+    parts = 8 + threshold
+    kept = F.lit(0)
+    for number in range(parts):
+        start, size = _segment(F.char_length(a), number, parts - 1)
+        own = a.substr(start + 1, size)
+        around = b.substr(F.greatest(start + 1 - threshold, F.lit(1)), size + 2 * threshold)
+        kept = kept + F.contains(around, own).cast("int")
+    return kept >= parts - threshold
+
+
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """One row per line that takes part: where it stands and two hashes of it."""
     exploded = docs.select("doc", "body", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
@@ -102,25 +121,44 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
+def near_lines(lines: DataFrame, threshold: int) -> DataFrame:
+    """(h1, h2) of the distinct lines that have an earlier one within ``threshold`` edits.
+
+    Only hashes are shuffled to find lines that share a segment. The texts of
+    those few are then looked up, by broadcasting their hashes if they are at
+    most ``BROADCAST_LINES`` and by a shuffled join if not.
+    """
+    folder = work_dir(lines.sparkSession, "lines")
+    parts = F.struct("doc", "body", "pos", _indexed(F.col("line"), threshold).alias("index"), _looked_up(F.col("line"), threshold).alias("probe"))
+    distinct = lines.select("h1", "h2", parts.alias("parts")).groupBy("h1", "h2").agg(F.min("parts").alias("parts"))
+    index = distinct.select("h1", "h2", F.explode("parts.index").alias("part"))
+    probe = distinct.select(F.col("h1").alias("g1"), F.col("h2").alias("g2"), F.explode("parts.probe").alias("part"))
+    met = index.join(probe, "part").where((F.col("h1") != F.col("g1")) | (F.col("h2") != F.col("g2")))
+    pairs = write_table(met.select("h1", "h2", "g1", "g2").distinct(), f"{folder}/pairs")
+    wanted = pairs.select("h1", "h2").union(pairs.select("g1", "g2")).distinct()
+    wanted = write_table(wanted, f"{folder}/wanted")
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    texts = lines.join(wanted, ["h1", "h2"], "left_semi").groupBy("h1", "h2").agg(F.min(F.struct("doc", "body", "pos", "line")).alias("one"))
+    texts = write_table(texts, f"{folder}/texts")
+    other = texts.select(F.col("h1").alias("g1"), F.col("h2").alias("g2"), F.col("one").alias("other"))
+    both = pairs.join(texts, ["h1", "h2"]).join(other, ["g1", "g2"])
+    near = both.where(could_be_near(F.col("one.line"), F.col("other.line"), threshold)).where(within_edits(F.col("one.line"), F.col("other.line"), threshold))
+    mine, theirs = (F.struct(*[F.col(f"{side}.{c}") for c in ("doc", "body", "pos")]) for side in ("one", "other"))
+    later = F.when(mine > theirs, F.struct("h1", "h2")).otherwise(F.struct(F.col("g1").alias("h1"), F.col("g2").alias("h2")))
+    return near.select(later.alias("later")).select("later.h1", "later.h2").distinct()
+
+
 def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD, min_chars: int = MIN_CHARS) -> DataFrame:
     """Positions of removable lines per text: doc, body and ``repeats`` (array of 0-based line numbers).
 
     ``docs`` has doc (id, never null), body (hash of the text) and text.
     """
     lines = _lines(docs, min_chars)
-    distinct = lines.groupBy("h1", "h2").agg(F.min(F.struct("doc", "body", "pos", "line")).alias("first"))
-    index = distinct.select("h1", "h2", F.explode(_indexed(F.col("first.line"), threshold)).alias("part"))
-    probe = distinct.select(F.col("h1").alias("g1"), F.col("h2").alias("g2"), F.explode(_looked_up(F.col("first.line"), threshold)).alias("part"))
-    pairs = index.join(probe, "part").where((F.col("h1") != F.col("g1")) | (F.col("h2") != F.col("g2"))).select("h1", "h2", "g1", "g2").distinct()
-    other = distinct.select(F.col("h1").alias("g1"), F.col("h2").alias("g2"), F.col("first").alias("other"))
-    met = pairs.join(distinct, ["h1", "h2"]).join(other, ["g1", "g2"])
-    near = met.where(within_edits(F.col("first.line"), F.col("other.line"), threshold))
-    mine, theirs = (F.struct(*[F.col(f"{side}.{c}") for c in ("doc", "body", "pos")]) for side in ("first", "other"))
-    later = near.select(F.when(mine > theirs, F.struct("h1", "h2")).otherwise(F.struct(F.col("g1").alias("h1"), F.col("g2").alias("h2"))).alias("l"))
-    later = later.select(F.col("l.h1").alias("h1"), F.col("l.h2").alias("h2")).distinct().withColumn("near", F.lit(True))
+    near = near_lines(lines, threshold).withColumn("near", F.lit(True))
     places = lines.select("h1", "h2", "doc", "body", "pos")
     kept = places.groupBy("h1", "h2").agg(F.min(F.struct("doc", "body", "pos")).alias("first"))
-    marked = places.join(kept.join(later, ["h1", "h2"], "left"), ["h1", "h2"])
+    marked = places.join(kept.join(near, ["h1", "h2"], "left"), ["h1", "h2"])
     again = F.struct("doc", "body", "pos") != F.col("first")
     return marked.where(again | F.col("near")).groupBy("doc", "body").agg(F.collect_set("pos").alias("repeats"))
 
