@@ -84,11 +84,11 @@ class DummyEncoder:
         return out
 
     def unseen(self) -> Column:
-        """Name of the first field holding a null or a level not seen at fit, else null."""
+        """Names of the fields that hold a null or a level not seen at fit; empty for rows that can be encoded."""
         checks = [
             F.when(F.col(f).isNull() | ~F.col(f).cast("string").isin(*lv), F.lit(f)) for f, lv in self.levels.items()
         ]
-        return F.coalesce(*checks) if checks else F.lit(None).cast("string")
+        return F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
 
 
 def long_form(df: DataFrame, keys: Sequence[str], pairs: Sequence[tuple[str, Column]],

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from sheaf.functions.random import keyed_uniform
 
 DEFAULT_TARGET = 2_000_000
-MAX_BUCKETS = 4096
 _G = "__grp"
 
 
@@ -44,7 +43,16 @@ def _drop_const(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _bucket_count(counts: DataFrame, target: int) -> int:
     largest = counts.agg(F.max("__n")).first()[0] or 0
-    return int(min(MAX_BUCKETS, max(1, math.ceil(largest / max(1, target)))))
+    return max(1, math.ceil(largest / max(1, target)))
+
+
+def _attach(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join per-group values to their rows; null keys are groups like any other. Without keys ``small`` is one row."""
+    if not keys:
+        return df.crossJoin(F.broadcast(small))
+    named = small.withColumnsRenamed({k: f"__key_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in keys]
+    return df.join(named, same).drop(*[f"__key_{k}" for k in keys])
 
 
 def hash_rank(
@@ -65,8 +73,8 @@ def hash_rank(
     """
     d, g = _groups(df, by)
     d = d.withColumn("__u", keyed_uniform(F.col(key), seed=seed, salt=salt))
-    counts = d.groupBy(*g).agg(F.count(F.lit(1)).alias("__n"))
-    d = d.join(counts, g)
+    counts = d.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
+    d = _attach(d, counts, by)
     d = d.withColumn(
         "__b",
         F.least(
@@ -78,7 +86,7 @@ def hash_rank(
     offsets = totals.withColumn(
         "__off", F.sum("__c").over(Window.partitionBy(*g).orderBy("__b")) - F.col("__c")
     ).drop("__c")
-    d = d.join(offsets, g + ["__b"])
+    d = _attach(d, offsets if by else offsets.drop(_G), [*by, "__b"])
     w = Window.partitionBy(*g, "__b").orderBy("__u", key)
     d = d.withColumn(out, (F.row_number().over(w) - 1 + F.col("__off")).cast("long"))
     if size_col:
@@ -105,19 +113,13 @@ def running_totals(
     d, g = _groups(df.where(F.col(order).isNotNull()), by)
     counts = d.groupBy(*g).agg(F.count(F.lit(1)).alias("__n"))
     buckets = _bucket_count(counts, target)
-    if buckets == 1:
-        ow = F.col(order).desc() if descending else F.col(order).asc()
-        w = Window.partitionBy(*g).orderBy(ow).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        wt = Window.partitionBy(*g)
-        for s in sums:
-            d = d.withColumn(prefix + s, F.sum(s).over(w)).withColumn(total_prefix + s, F.sum(s).over(wt))
-        return _drop_const(d, by)
-
     fracs = [i / buckets for i in range(1, buckets)]
-    bounds = d.groupBy(*g).agg(F.percentile_approx(order, fracs, 10000).alias("__bounds"))
-    d = d.join(bounds, g).withColumn(
-        "__b", F.size(F.filter(F.col("__bounds"), lambda b: b < F.col(order)))
-    ).drop("__bounds")
+    if fracs:
+        bounds = d.groupBy(*by).agg(F.percentile_approx(order, fracs, 10000).alias("__bounds"))
+        d = _attach(d, bounds, by)
+        d = d.withColumn("__b", F.size(F.filter(F.col("__bounds"), lambda b: b < F.col(order)))).drop("__bounds")
+    else:
+        d = d.withColumn("__b", F.pmod(F.hash(order), F.lit(1)))
     totals = d.groupBy(*g, "__b").agg(*[F.sum(s).alias("__t_" + s) for s in sums])
     bw = Window.partitionBy(*g).orderBy(F.col("__b").desc() if descending else F.col("__b").asc())
     gw = Window.partitionBy(*g)
@@ -126,7 +128,7 @@ def running_totals(
             total_prefix + s, F.sum("__t_" + s).over(gw)
         )
     totals = totals.drop(*["__t_" + s for s in sums])
-    d = d.join(totals, g + ["__b"])
+    d = _attach(d, totals if by else totals.drop(_G), [*by, "__b"])
     ow = F.col(order).desc() if descending else F.col(order).asc()
     w = Window.partitionBy(*g, "__b").orderBy(ow).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     for s in sums:

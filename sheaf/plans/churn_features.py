@@ -71,10 +71,11 @@ def churn_spline_model(spark: SparkSession, data_dir: str, reg: float = 0.01, mi
     """
     clean = clean_table(spark, data_dir)
     spec = FeatureSpec.fit(clean)
-    knots = knots_by_feature(subscriber_spline_knots(spark, data_dir))
+    roles = assignments(spark, data_dir)
+    seen, _ = fixed_fold_split(roles)
+    knots = knots_by_feature(fit_knots(unpivot(seen, BIN_FIELDS, name="feature", cast="double"), grid=GRID, order=ORDER))
     kept = [(n, e) for n, e in spec.pairs() if n not in BIN_FIELDS]
     cols = kept + spline_columns(knots)
-    roles = assignments(spark, data_dir)
     rows = roles.select("customer_id", "role", "fold", F.col("churn_flag").alias("label"),
                         F.array(*[e.cast("double") for _, e in cols]).alias("features"))
     train, val = fixed_fold_split(rows)
@@ -86,7 +87,7 @@ def churn_spline_model(spark: SparkSession, data_dir: str, reg: float = 0.01, mi
 
 def churn_bin_noise(spark: SparkSession, data_dir: str, theta: dict | None = None, scale: float = 0.1,
                     seed=42) -> DataFrame:
-    """Standardised numeric features plus N(0,1) x sigmoid(theta[feature, bin]) x scale noise.
+    """Standardised numeric features plus N(0,1) x sigmoid(theta[feature, bin]) x scale noise on trainval rows.
 
     Quartile bins come from the standardised trainval values, so bins and
     values share a scale; theta defaults to 0 (a factor of one half).
@@ -104,6 +105,7 @@ def churn_bin_noise(spark: SparkSession, data_dir: str, theta: dict | None = Non
     for (feat, b), v in (theta or {}).items():
         th = F.when((F.col("feature") == feat) & (F.col("bin") == b), F.lit(float(v))).otherwise(th)
     noise = keyed_normal(F.col("customer_id"), F.col("feature"), seed=seed, salt="bin-noise") * sigmoid(th) * scale
+    noise = F.when(F.col("role") == "trainval", noise).otherwise(0.0)
     out = j.withColumn("bin", F.when(F.col("z").isNotNull(), bin_)).withColumn("noise", noise)
     return out.select("customer_id", "role", "feature", "z", "bin", (F.col("z") + F.col("noise")).alias("noisy"))
 

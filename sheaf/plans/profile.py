@@ -218,10 +218,10 @@ def subscriber_one_hot(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = output_dir(spark, out_dir, "one-hot")
     if out_dir:
         write_table(
-            flagged.where(F.col("__bad").isNotNull()).select("customer_id", F.col("__bad").alias("field")),
+            flagged.select("customer_id", F.explode("__bad").alias("field")),
             os.path.join(out_dir, "rejects"),
         )
-    good = flagged.where(F.col("__bad").isNull())
+    good = flagged.where(F.size("__bad") == 0)
     return long_form(good, ["customer_id"], enc.columns(), name_col="indicator", value_col="value")
 
 

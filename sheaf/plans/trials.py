@@ -221,7 +221,8 @@ def early_stop_points(history: DataFrame, metric: str, patience: int = 8, tol: f
 
     An epoch improves when its value is below the best so far by more than
     ``tol`` (NaN never improves); training stops at the first epoch that
-    completes ``patience`` non-improving epochs in a row. Windows run per
+    completes ``patience`` non-improving epochs in a row. The best epoch is the
+    last improving one, also after that stop. Windows run per
     trial, whose epochs are bounded by the epoch budget.
     """
     keys = ["study", "number"]
@@ -244,9 +245,7 @@ def early_stop_points(history: DataFrame, metric: str, patience: int = 8, tol: f
         F.count(F.lit(1)).alias("epochs"),
         F.min(F.when(F.col("__streak") >= patience, F.col("epoch"))).alias("stop_epoch"),
     )
-    j = h.join(stop, keys)
-    considered = j.where(F.col("__imp") & (F.col("stop_epoch").isNull() | (F.col("epoch") <= F.col("stop_epoch"))))
-    best = considered.groupBy(*keys).agg(
+    best = h.where("__imp").groupBy(*keys).agg(
         F.max_by(F.struct("epoch", "v"), F.col("epoch")).alias("b")
     )
     return stop.join(best, keys, "left").select(
@@ -262,47 +261,30 @@ def trial_early_stop_points(spark: SparkSession, data_dir: str, patience: int =
     return early_stop_points(hist, "val_loss", patience=patience)
 
 
-def median_prune_steps(history: DataFrame, finished: DataFrame, metric: str, startup: int = 5) -> DataFrame:
-    """Replay median pruning: first step where a trial's best so far falls below the median.
+def median_prune_steps(history: DataFrame, complete: DataFrame, metric: str, startup: int = 5) -> DataFrame:
+    """Replay median pruning: first step where a trial's best so far falls below its peers' median.
 
-    ``history`` holds (study, number, step, metric), ``finished`` the
-    (study, number) pairs that count as finished. Each trial's best-so-far is
-    carried to every step of its study (a trial without step e uses its last
-    step). For trial t at its step e, the median runs over the finished trials
-    with a smaller number, as a window over (study, step) ordered by number;
-    a study's trial count is bounded by its search budget.
+    ``history`` holds (study, number, step, metric), ``complete`` the (study,
+    number) pairs of completed trials. A trial's peers are the completed ones
+    with a smaller number, with or without a history; below ``startup`` peers
+    nothing is pruned. The median runs over the peers' values at the same step.
+    Windows run per study, and per study and step, whose rows are bounded by
+    the search budget.
     """
     keys = ["study", "number"]
-    h = history.select(*keys, F.col("step"), F.col(metric).alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    tw = Window.partitionBy(*keys).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    h = h.withColumn("best", F.max("v").over(tw))
-    last = h.groupBy(*keys).agg(F.max("step").alias("last_step"))
-    study_max = last.groupBy("study").agg(F.max("last_step").alias("__max"))
-    grid = last.join(study_max, "study").select(
-        *keys, "last_step", F.explode(F.sequence(F.lit(0), F.col("__max"))).alias("step")
-    )
-    at_step = grid.withColumn("__src", F.least(F.col("step"), F.col("last_step"))).join(
-        h.select(*keys, F.col("step").alias("__src"), "best"), keys + ["__src"], "left"
-    )
-    fin = finished.select(*keys).distinct().withColumn("__fin", F.lit(True))
-    at_step = at_step.join(fin, keys, "left").withColumn("__fin", F.coalesce("__fin", F.lit(False)))
-    earlier = Window.partitionBy("study", "step").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    fin_best = F.when(F.col("__fin"), F.col("best"))
-    # The earlier values are at most the study's trial budget per (study, step),
-    # so the sorted frame stays small; the median interpolates between the two
-    # middle values when their count is even.
-    scored = at_step.withColumn("__prev", F.array_sort(F.collect_list(fin_best).over(earlier)))
-    k = F.size("__prev")
-    lo = F.element_at("__prev", F.floor((k - 1) / 2).cast("int") + 1)
-    hi = F.element_at("__prev", F.ceil((k - 1) / 2).cast("int") + 1)
-    scored = scored.withColumn("__n_before", k).withColumn(
-        "__median", F.when(k > 0, (lo + hi) / 2)
-    ).drop("__prev")
-    own = scored.where(F.col("step") <= F.col("last_step"))
-    pruned = (F.col("__n_before") >= startup) & (F.col("best") < F.col("__median"))
-    return own.groupBy(*keys).agg(
-        F.max("last_step").cast("int").alias("last_step"),
-        F.min(F.when(pruned, F.col("step"))).cast("int").alias("prune_step"),
+    h = history.select(*keys, "step", F.when(~F.isnan(metric), F.col(metric)).alias("v"))
+    complete = complete.select(*keys).distinct().withColumn("done", F.lit(1))
+    earlier = Window.partitionBy("study").orderBy("number").rangeBetween(Window.unboundedPreceding, -1)
+    trials = h.select(*keys).distinct().join(complete, keys, "full").withColumn("peers", F.coalesce(F.sum("done").over(earlier), F.lit(0)))
+    so_far = Window.partitionBy(*keys).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("study", "step").orderBy("number").rangeBetween(Window.unboundedPreceding, -1)
+    steps = h.join(trials, keys).withColumn("best", F.max("v").over(so_far))
+    values = F.array_sort(F.collect_list(F.when(F.col("done") == 1, F.col("v"))).over(before))
+    steps = steps.withColumn("values", values).withColumn("k", F.size("values"))
+    middle = (F.get("values", F.floor((F.col("k") - 1) / 2).cast("int")) + F.get("values", F.floor(F.col("k") / 2).cast("int"))) / 2
+    pruned = (F.col("peers") >= startup) & (F.col("k") > 0) & (F.col("best") < middle)
+    return steps.groupBy(*keys).agg(
+        F.max("step").cast("int").alias("last_step"), F.min(F.when(pruned, F.col("step"))).cast("int").alias("prune_step")
     )
 
 
@@ -310,10 +292,8 @@ def trial_median_prune(spark: SparkSession, data_dir: str, startup: int = 5) ->
     """Replay median pruning over the forest studies' per-step validation accuracy."""
     hist = read_table(spark, data_dir, "epoch_history").where(study_kind(F.col("study")) == "forest")
     hist = hist.dropDuplicates(["study", "number", "epoch"]).withColumnRenamed("epoch", "step")
-    finished = upserted(spark, data_dir).where(F.col("state").isin("COMPLETE", "PRUNED", "FAIL"))
-    return median_prune_steps(hist, finished, "val_accuracy", startup=startup).select(
-        "study", "number", "last_step", "prune_step"
-    )
+    complete = upserted(spark, data_dir).where(F.col("state") == "COMPLETE")
+    return median_prune_steps(hist, complete, "val_accuracy", startup=startup)
 
 
 def sample_params(space: DataFrame, n: int, seed=42) -> DataFrame:
@@ -428,26 +408,20 @@ l AS (SELECT *, max(CASE WHEN imp THEN pos END) OVER (PARTITION BY study, number
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lip FROM i),
 s AS (SELECT *, CASE WHEN lip IS NULL THEN pos + 1 ELSE pos - lip END AS streak FROM l),
 st AS (SELECT study, number, count(*) AS epochs, min(epoch) FILTER (streak >= 8) AS stop_epoch FROM s GROUP BY ALL),
-b AS (SELECT s.study, s.number, arg_max(struct_pack(e := s.epoch, v := s.v), s.epoch) AS b FROM s JOIN st USING (study, number)
-      WHERE imp AND (st.stop_epoch IS NULL OR s.epoch <= st.stop_epoch) GROUP BY ALL)
+b AS (SELECT s.study, s.number, arg_max(struct_pack(e := s.epoch, v := s.v), s.epoch) AS b FROM s WHERE imp GROUP BY ALL)
 SELECT st.study, st.number, epochs::INT AS epochs, b.b.e::INT AS best_epoch, b.b.v AS best_val_loss, stop_epoch::INT AS stop_epoch
 FROM st LEFT JOIN b USING (study, number)
 """
 
 TRIAL_MEDIAN_PRUNE_SQL = f"""
-WITH h AS (SELECT DISTINCT study, number, epoch AS step, val_accuracy AS v FROM epoch_history
-           WHERE split_part(study, '-', 1) = 'forest' AND val_accuracy IS NOT NULL AND NOT (val_accuracy::VARCHAR IN ('nan', '-nan'))),
-b AS (SELECT *, max(v) OVER (PARTITION BY study, number ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best FROM h),
-last AS (SELECT study, number, max(step) AS last_step FROM b GROUP BY ALL),
-mx AS (SELECT study, max(last_step) AS m FROM last GROUP BY 1),
-grid AS (SELECT l.study, l.number, l.last_step, g.step FROM last l JOIN mx USING (study),
-         LATERAL (SELECT unnest(range(0, mx.m + 1)) AS step) g),
-fin AS (SELECT DISTINCT study, number FROM ({UPSERT_SQL}) WHERE state IN ('COMPLETE', 'PRUNED', 'FAIL')),
-a AS (SELECT grid.*, b.best, fin.number IS NOT NULL AS f FROM grid
-      LEFT JOIN b ON b.study = grid.study AND b.number = grid.number AND b.step = least(grid.step, grid.last_step)
-      LEFT JOIN fin ON fin.study = grid.study AND fin.number = grid.number),
-s AS (SELECT *, count(CASE WHEN f THEN best END) OVER w AS nb, median(CASE WHEN f THEN best END) OVER w AS med FROM a
-      WINDOW w AS (PARTITION BY study, step ORDER BY number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
-SELECT study, number, max(last_step)::INT AS last_step, min(step) FILTER (nb >= 5 AND best < med)::INT AS prune_step
-FROM s WHERE step <= last_step GROUP BY ALL
+WITH h AS (SELECT DISTINCT study, number, epoch AS step, CASE WHEN NOT (val_accuracy::VARCHAR IN ('nan', '-nan')) THEN val_accuracy END AS v
+           FROM epoch_history WHERE split_part(study, '-', 1) = 'forest'),
+done AS (SELECT DISTINCT study, number FROM ({UPSERT_SQL}) WHERE state = 'COMPLETE'),
+b AS (SELECT *, max(v) OVER (PARTITION BY study, number ORDER BY step) AS best FROM h),
+peers AS (SELECT t.study, t.number, count(d.number) AS n FROM (SELECT DISTINCT study, number FROM h) t
+          LEFT JOIN done d ON d.study = t.study AND d.number < t.number GROUP BY ALL),
+m AS (SELECT b.study, b.number, b.step, median(p.v) AS med FROM b JOIN h p ON p.study = b.study AND p.step = b.step AND p.number < b.number
+      JOIN done d ON d.study = p.study AND d.number = p.number GROUP BY ALL)
+SELECT b.study, b.number, max(b.step)::INT AS last_step, min(b.step) FILTER (peers.n >= 5 AND b.best < m.med)::INT AS prune_step
+FROM b JOIN peers USING (study, number) LEFT JOIN m USING (study, number, step) GROUP BY ALL
 """

@@ -3,12 +3,13 @@
 On a cluster the session comes from the platform; these helpers only read its
 settings. ``work_dir`` gives a folder every executor can reach, taken from
 ``spark.checkpoint.dir``; a local session sets it to a fresh temporary folder
-only when it is unset.
+only when it is unset. Elsewhere an unset folder is an error.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -40,6 +41,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a local one only if unset."""
     current = spark.conf.get(CHECKPOINT_KEY, None)
     if not current:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="sheaf-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, current)
     spark.sparkContext.setCheckpointDir(current)

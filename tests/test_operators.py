@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from sheaf.functions.special import f_upper_p, t_two_sided_p
 from sheaf.operators import network as N
 from sheaf.operators import split as S
+from sheaf.operators.metrics import auc_ks
 from sheaf.operators.prefix import exact_quantiles, running_totals
 from sheaf.operators.splines import bspline_basis
 from sheaf.plans import prices
-from sheaf.plans.trials import early_stop_points
+from sheaf.plans.trials import early_stop_points, median_prune_steps
 
 
 def test_t_and_f_tails_match_closed_forms():
@@ -40,6 +41,30 @@ def test_running_totals_split_into_buckets_match_one_window(spark):
         assert r["cum_w"] == sum(upto) and r["tot_w"] == sum(same)
 
 
+def test_bucketed_results_keep_null_groups(spark):
+    rng = np.random.default_rng(8)
+    rows = [(g, int(y), float(s)) for g in ("a", None) for y, s in zip(rng.integers(0, 2, 200), rng.random(200).round(2))]
+    df = spark.createDataFrame(rows, "g string, label int, score double")
+    for by in (["g"], []):
+        one, many = (sorted(auc_ks(df, by, target=t).collect(), key=str) for t in (10**6, 50))
+        assert len(one) == len(many) == (2 if by else 1)
+        for a, b in zip(one, many):
+            assert all(x == y or x == pytest.approx(y) for x, y in zip(a, b))
+        one, many = (
+            sorted(map(tuple, exact_quantiles(df, by, "score", [0.25, 0.5], target=t).collect()), key=str) for t in (10**6, 50)
+        )
+        assert one == many and len(one) == 2 * (2 if by else 1)
+
+
+def test_median_pruning_counts_peers_without_history(spark):
+    # Made-up trials: 0-4 are complete, the last of them without a history, and 5 is worse than all.
+    history = [(n, step, 0.5 + 0.1 * n) for n in range(4) for step in range(3)] + [(5, 0, 0.9), (5, 1, 0.9), (6, 0, 0.1), (6, 1, 0.1)]
+    h = spark.createDataFrame([("s", *r) for r in history], "study string, number bigint, step int, acc double")
+    done = spark.createDataFrame([("s", n) for n in range(5)], "study string, number bigint")
+    got = {r["number"]: r["prune_step"] for r in median_prune_steps(h, done, "acc").collect()}
+    assert got == {0: None, 1: None, 2: None, 3: None, 5: None, 6: 0}
+
+
 def test_exact_quantiles_match_numpy(spark):
     vals = [float(v) for v in np.random.default_rng(5).normal(size=301)] + [float("nan")]
     df = spark.createDataFrame([("a", v) for v in vals] + [("a", None)], "g string, x double")
@@ -87,9 +112,8 @@ def _early_stop_brute(values, patience):
             best, best_epoch, since = v, epoch, 0
         else:
             since += 1
-        if since >= patience:
+        if since >= patience and stop is None:
             stop = epoch
-            break
     return best_epoch, best, stop
 
 
