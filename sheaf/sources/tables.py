@@ -41,6 +41,7 @@ SCHEMAS: dict[str, str] = {
         "study string, number bigint, epoch int, n_estimators int, train_loss double, val_loss double, "
         "train_accuracy double, val_accuracy double, train_ks double, val_ks double"
     ),
+    "category_vectors": "field string, category_id bigint, value string, vector array<double>",
     "batch_log": "study string, number bigint, epoch int, batch int, batch_size int, loss double",
     "search_space": (
         "study_kind string, param string, kind string, low double, high double, step double, "
