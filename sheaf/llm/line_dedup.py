@@ -5,10 +5,17 @@ of the shorter one stands unchanged in the other, close to its old place. So
 each distinct line indexes its segments by line length and segment number, and
 looks up its own substrings there. Lines that meet are compared by a banded
 bit-parallel edit distance.
+
+Where many lines share a segment, as the copies of a form do, they are split
+again into more parts. Then all but ``threshold`` of the parts must stand
+unchanged, so only lines that differ in the same few places still meet.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,37 +27,43 @@ THRESHOLD = 1
 MIN_CHARS = 20
 #: Lines whose hashes may be broadcast: 16 bytes each.
 BROADCAST_LINES = 1_000_000
+#: Lines that may share a segment before they are split into more parts.
+CROWD = 64
 _NO_ID = -(1 << 63)
 
 
-def _segment(length: Column, number: int, threshold: int) -> tuple[Column, Column]:
-    """0-based start and size of a segment; the last ones are a character longer where the length does not divide."""
-    parts = threshold + 1
-    size, longer = F.floor(length / parts), length % parts
-    extra = F.greatest(F.lit(number - parts) + longer, F.lit(0))
-    return (size * number + extra).cast("int"), (size + (longer >= parts - number).cast("int")).cast("int")
+def _start(length: Column, number: Column | int, parts: int) -> Column:
+    """0-based start of a part; the last ones are a character longer where the length does not divide."""
+    longer = length % parts
+    return ((length - longer) / parts * number + F.greatest(longer + number - parts, F.lit(0))).cast("int")
+
+
+def _kept(line: Column, parts: int, steps: tuple[int, ...], shorter: int = 0) -> Column:
+    """Hashes of what is left of a line without each choice of ``len(steps)`` of its parts.
 
+    The parts are those of a line ``shorter`` characters shorter, and what
+    follows the nth part left out stands ``steps[n]`` characters further on.
+    """
+    length = F.char_length(line) - shorter
+    choices = list(combinations(range(parts), len(steps)))
+
+    def rest(out: Column | list[Column]) -> Column:
+        pieces, begin, moved = [], F.lit(0), 0
+        for n, step in enumerate(steps):
+            pieces.append(line.substr(begin + (moved + 1), _start(length, out[n], parts) - begin))
+            begin, moved = _start(length, out[n] + 1, parts), moved + step
+        return F.xxhash64(length, *[out[n] for n in range(len(steps))], *pieces, line.substr(begin + (moved + 1), length - begin))
 
-def _indexed(line: Column, threshold: int) -> Column:
-    """Hashes of a line's segments."""
-    length, out = F.char_length(line), []
-    for number in range(threshold + 1):
-        start, size = _segment(length, number, threshold)
-        out.append(F.xxhash64(length, F.lit(number), line.substr(start + 1, size)))
-    return F.array(*out)
+    if parts == len(steps) + 1:  # every line of the corpus passes here, so each hash is compiled
+        return F.array(*[rest([F.lit(n) for n in out]) for out in choices])
+    literal = ", ".join(f"array({', '.join(map(str, out))})" for out in choices)
+    return F.transform(F.expr(f"array({literal})"), rest)
 
 
-def _looked_up(line: Column, threshold: int) -> Column:
-    """Hashes of the substrings that could equal a segment of a line at most ``threshold`` shorter."""
-    out = []
-    for shorter in range(threshold + 1):
-        length = F.char_length(line) - shorter
-        for number in range(threshold + 1):
-            start, size = _segment(length, number, threshold)
-            left, right = max(-number, shorter - threshold + number), min(number, shorter + threshold - number)
-            for shift in range(left, right + 1):
-                out.append(F.xxhash64(length, F.lit(number), line.substr(start + 1 + shift, size)))
-    return F.array_distinct(F.array(*out))
+def _looked_up(line: Column, parts: int, threshold: int) -> Column:
+    """Hashes that the line shares with one at most ``threshold`` edits away and no longer."""
+    steps = [s for s in product(range(-threshold, threshold + 1), repeat=threshold) if sum(map(abs, s)) <= threshold and sum(s) >= 0]
+    return F.array_distinct(F.concat(*[_kept(line, parts, s, sum(s)) for s in steps]))
 
 
 def within_edits(a: Column, b: Column, threshold: int) -> Column:
@@ -106,7 +119,8 @@ def could_be_near(a: Column, b: Column, threshold: int) -> Column:
     parts = 8 + threshold
     kept = F.lit(0)
     for number in range(parts):
-        start, size = _segment(F.char_length(a), number, parts - 1)
+        start = _start(F.char_length(a), number, parts)
+        size = _start(F.char_length(a), number + 1, parts) - start
         own = a.substr(start + 1, size)
         around = b.substr(F.greatest(start + 1 - threshold, F.lit(1)), size + 2 * threshold)
         kept = kept + F.contains(around, own).cast("int")
@@ -121,25 +135,45 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
-def near_lines(lines: DataFrame, threshold: int) -> DataFrame:
-    """(h1, h2) of the distinct lines that have an earlier one within ``threshold`` edits.
+def _with_texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines whose hashes are ``wanted``, a written table: broadcast up to ``BROADCAST_LINES``, else by a shuffled join."""
+    return lines.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_LINES else wanted, ["h1", "h2"], "left_semi")
+
+
+def meeting_lines(lines: DataFrame, threshold: int, folder: str, crowd: int = CROWD) -> DataFrame:
+    """Pairs (h1, h2, g1, g2) of distinct lines that could be within ``threshold`` edits, each pair once.
 
-    Only hashes are shuffled to find lines that share a segment. The texts of
-    those few are then looked up, by broadcasting their hashes if they are at
-    most ``BROADCAST_LINES`` and by a shuffled join if not.
+    Only hashes are shuffled. Lines that share a hash with more than ``crowd``
+    others are split into four times as many parts, until the parts are single
+    characters; such lines then differ in nothing but ``threshold`` characters.
     """
+    parts, levels = threshold + 1, []
+    while True:
+        level = f"{folder}/{parts}"
+        own, probe = _kept(F.col("line"), parts, (0,) * threshold), _looked_up(F.col("line"), parts, threshold)
+        keys = lines.select("h1", "h2", F.struct(F.char_length("line").alias("length"), own.alias("own"), probe.alias("probe")).alias("keys"))
+        keys = write_table(keys.groupBy("h1", "h2").agg(F.first("keys").alias("keys")), f"{level}/keys")
+        index = keys.select("h1", "h2", "keys.length", F.explode("keys.own").alias("part"))
+        probe = keys.select(F.col("h1").alias("g1"), F.col("h2").alias("g2"), F.explode("keys.probe").alias("part"))
+        sizes = index.where(F.col("length") > parts).groupBy("part").agg(F.count("*").alias("n"))
+        crowded = write_table(sizes.where(F.col("n") > crowd).select("part"), f"{level}/crowded")
+        met = index.join(crowded, "part", "left_anti").join(probe, "part")
+        one, other = F.struct("h1", "h2"), F.struct(F.col("g1").alias("h1"), F.col("g2").alias("h2"))
+        pair = met.where(one != other).select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+        pair = pair.select("a.h1", "a.h2", F.col("b.h1").alias("g1"), F.col("b.h2").alias("g2"))
+        levels.append(write_table(pair.distinct(), f"{level}/pairs"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, levels).distinct() if len(levels) > 1 else levels[0]
+        again = probe.join(crowded, "part", "left_semi").select(F.col("g1").alias("h1"), F.col("g2").alias("h2")).distinct()
+        lines, parts = _with_texts(lines, write_table(again, f"{level}/again")), 4 * parts
+
+
+def near_lines(lines: DataFrame, threshold: int, crowd: int = CROWD) -> DataFrame:
+    """(h1, h2) of the distinct lines that have an earlier one within ``threshold`` edits."""
     folder = work_dir(lines.sparkSession, "lines")
-    parts = F.struct("doc", "body", "pos", _indexed(F.col("line"), threshold).alias("index"), _looked_up(F.col("line"), threshold).alias("probe"))
-    distinct = lines.select("h1", "h2", parts.alias("parts")).groupBy("h1", "h2").agg(F.min("parts").alias("parts"))
-    index = distinct.select("h1", "h2", F.explode("parts.index").alias("part"))
-    probe = distinct.select(F.col("h1").alias("g1"), F.col("h2").alias("g2"), F.explode("parts.probe").alias("part"))
-    met = index.join(probe, "part").where((F.col("h1") != F.col("g1")) | (F.col("h2") != F.col("g2")))
-    pairs = write_table(met.select("h1", "h2", "g1", "g2").distinct(), f"{folder}/pairs")
-    wanted = pairs.select("h1", "h2").union(pairs.select("g1", "g2")).distinct()
-    wanted = write_table(wanted, f"{folder}/wanted")
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    texts = lines.join(wanted, ["h1", "h2"], "left_semi").groupBy("h1", "h2").agg(F.min(F.struct("doc", "body", "pos", "line")).alias("one"))
+    pairs = meeting_lines(lines, threshold, folder, crowd)
+    wanted = write_table(pairs.select("h1", "h2").union(pairs.select("g1", "g2")).distinct(), f"{folder}/wanted")
+    texts = _with_texts(lines, wanted).groupBy("h1", "h2").agg(F.min(F.struct("doc", "body", "pos", "line")).alias("one"))
     texts = write_table(texts, f"{folder}/texts")
     other = texts.select(F.col("h1").alias("g1"), F.col("h2").alias("g2"), F.col("one").alias("other"))
     both = pairs.join(texts, ["h1", "h2"]).join(other, ["g1", "g2"])
@@ -149,13 +183,13 @@ def near_lines(lines: DataFrame, threshold: int) -> DataFrame:
     return near.select(later.alias("later")).select("later.h1", "later.h2").distinct()
 
 
-def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD, min_chars: int = MIN_CHARS, crowd: int = CROWD) -> DataFrame:
     """Positions of removable lines per text: doc, body and ``repeats`` (array of 0-based line numbers).
 
     ``docs`` has doc (id, never null), body (hash of the text) and text.
     """
     lines = _lines(docs, min_chars)
-    near = near_lines(lines, threshold).withColumn("near", F.lit(True))
+    near = near_lines(lines, threshold, crowd).withColumn("near", F.lit(True))
     places = lines.select("h1", "h2", "doc", "body", "pos")
     kept = places.groupBy("h1", "h2").agg(F.min(F.struct("doc", "body", "pos")).alias("first"))
     marked = places.join(kept.join(near, ["h1", "h2"], "left"), ["h1", "h2"])
@@ -163,7 +197,7 @@ def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD, min_chars: int =
     return marked.where(again | F.col("near")).groupBy("doc", "body").agg(F.collect_set("pos").alias("repeats"))
 
 
-def drop_repeated_lines(docs: DataFrame, threshold: int = THRESHOLD, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, threshold: int = THRESHOLD, min_chars: int = MIN_CHARS, crowd: int = CROWD) -> DataFrame:
     """Documents without the lines that an earlier line of the corpus has within ``threshold`` edits.
 
     Earlier means a smaller doc_id, then a higher place in the text. Lines
@@ -172,7 +206,7 @@ def drop_repeated_lines(docs: DataFrame, threshold: int = THRESHOLD, min_chars:
     repeat an id and a text get the same result.
     """
     doc, body = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)), F.xxhash64("text")
-    repeats = repeated_lines(docs.select(doc.alias("doc"), body.alias("body"), "text"), threshold, min_chars)
+    repeats = repeated_lines(docs.select(doc.alias("doc"), body.alias("body"), "text"), threshold, min_chars, crowd)
     repeats = repeats.select(F.col("doc").alias("__doc"), F.col("body").alias("__body"), F.col("repeats").alias("__repeats"))
     joined = docs.withColumns({"__doc": doc, "__body": body}).join(repeats, ["__doc", "__body"], "left")
     # exploding one element keeps the split lines as a column, so they are not split again for every line

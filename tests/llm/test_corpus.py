@@ -86,8 +86,8 @@ def edited(rnd, text, edits):
     return "".join(text)
 
 
-@pytest.mark.parametrize("threshold", [1, 2])
-def test_lines_equal_all_pairs(spark, threshold):
+@pytest.mark.parametrize("threshold, crowd", [(1, 64), (1, 2), (2, 64), (2, 6)])
+def test_lines_equal_all_pairs(spark, threshold, crowd):
     rnd = random.Random(4)
     bases = ["".join(rnd.choice("abcdefgh ") for _ in range(rnd.randint(9, 16))) for _ in range(12)]
     docs = [(i, "\n".join(edited(rnd, rnd.choice(bases), rnd.choice([0, 0, 1, 2, 3])) for _ in range(rnd.randint(0, 6)))) for i in range(40)]
@@ -95,7 +95,7 @@ def test_lines_equal_all_pairs(spark, threshold):
     lines = sorted((-1 if i is None else i, k, line) for i, t in docs if t is not None for k, line in enumerate(t.split("\n")) if len(line) >= 8)
     gone = {(i, k) for at, (i, k, line) in enumerate(lines) if any(distance(line, other) <= threshold for _, _, other in lines[:at])}
     expected = [(i, t if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if (-1 if i is None else i, k) not in gone)) for i, t in docs]
-    found = drop_repeated_lines(spark.createDataFrame(docs, DOCS), threshold, 8)
+    found = drop_repeated_lines(spark.createDataFrame(docs, DOCS), threshold, 8, crowd)
     assert sorted((tuple(r) for r in found.collect()), key=str) == sorted(expected, key=str)
 
 
