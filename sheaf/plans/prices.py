@@ -16,7 +16,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheaf.session import output_dir
+from sheaf.session import output_dir, work_dir
 from sheaf.sources.sinks import write_partitioned, write_table
 from sheaf.sources.tables import read_table
 
@@ -119,7 +119,8 @@ def tick_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     stopped halfway and is run again rewrites the days it covers and never
     appends a day twice.
     """
-    checked = checked_ticks(ticks(spark, data_dir))
+    # Both outputs read the checked bars, so their deduplication runs once.
+    checked = write_table(checked_ticks(ticks(spark, data_dir)), work_dir(spark, "checked-ticks"))
     good = checked.where(F.col("rule").isNull()).select(
         "tick_id", "feed", "symbol", F.timestamp_seconds("ts").alias("ts_time"), utc_day(F.col("ts")).alias("day"),
         *PRICES, "volume", "received_at",
