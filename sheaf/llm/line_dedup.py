@@ -9,6 +9,11 @@ bit-parallel edit distance.
 Where many lines share a segment, as the copies of a form do, they are split
 again into more parts. Then all but ``threshold`` of the parts must stand
 unchanged, so only lines that differ in the same few places still meet.
+
+Longer lines may differ in one character of ``CHARS_PER_EDIT``. Such edits
+leave two fifths of a line's short passages whole, so each line keeps a few of
+its passages, chosen by their hashes alone, and two near lines keep one in
+common but for odds of ``exp(-SHARED)`` at worst.
 """
 
 from __future__ import annotations
@@ -16,15 +21,20 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheaf.session import work_dir
 from sheaf.sources.sinks import write_table
 from sheaf.sources.tables import read_table
 
+#: Edits allowed in any line; longer lines may have one for each CHARS_PER_EDIT characters.
 THRESHOLD = 1
+CHARS_PER_EDIT = 20
 MIN_CHARS = 20
+#: Characters of a passage, and how many chosen passages two near lines have in common on average, at least.
+PASSAGE = 12
+SHARED = 12
 #: Lines whose hashes may be broadcast: 16 bytes each.
 BROADCAST_LINES = 1_000_000
 #: Lines that may share a segment before they are split into more parts.
@@ -137,7 +147,7 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
 def _with_texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     """The lines whose hashes are ``wanted``, a written table: broadcast up to ``BROADCAST_LINES``, else by a shuffled join."""
-    return lines.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_LINES else wanted, ["h1", "h2"], "left_semi")
+    return lines.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_LINES else wanted, wanted.columns, "left_semi")
 
 
 def meeting_lines(lines: DataFrame, threshold: int, folder: str, crowd: int = CROWD) -> DataFrame:
@@ -183,13 +193,79 @@ def near_lines(lines: DataFrame, threshold: int, crowd: int = CROWD) -> DataFram
     return near.select(later.alias("later")).select("later.h1", "later.h2").distinct()
 
 
+def _passages(lines: DataFrame) -> DataFrame:
+    """Chosen passages of each line: passage (hash), doc, h1, length, and at (where it stands, null if more than once).
+
+    A passage is chosen by its hash, in proportion to how often the line has
+    it. The share falls with the length: a line of n characters has at least
+    0.38 n - 11 passages in common with a near one that is shorter.
+    """
+    every = F.sort_array(F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{{PASSAGE}}}))"), F.lit(1)))
+    kept = 1 - PASSAGE / CHARS_PER_EDIT
+    common = F.char_length("line") * (kept * CHARS_PER_EDIT / (CHARS_PER_EDIT + 1)) - (PASSAGE - 1)
+    share = F.when(common > SHARED, SHARED / common).otherwise(1.0)
+    drawn = lambda text: F.shiftrightunsigned(F.xxhash64(text), 11) / float(1 << 53)
+    often = lambda held: F.filter(held["every"], lambda text, n: F.get(held["every"], n + (drawn(text) / held["share"]).cast("int")) == text)
+    # a lambda over one element holds both as values, so they are not computed again for every passage
+    chosen = F.transform(F.array(F.struct(every.alias("every"), share.alias("share"))), often)[0]
+    chosen = lines.select("doc", "h1", "line", F.explode(F.array_distinct(chosen)).alias("text"))
+    at = F.instr("line", F.col("text"))
+    once = F.call_function("locate", F.col("text"), F.col("line"), at + 1) == 0
+    return chosen.select(F.xxhash64("text").alias("passage"), "doc", "h1", F.char_length("line").alias("length"), F.when(once, at).alias("at"))
+
+
+def _edits(a: Column, b: Column, threshold: int) -> Column:
+    """Edits allowed between lines of these lengths."""
+    return F.greatest(F.lit(threshold), F.floor(F.least(a, b) / CHARS_PER_EDIT).cast("int"))
+
+
+def _could_meet(a: str, b: str, threshold: int) -> Column:
+    """Whether two different lines with a passage in common have it at about the same place and are about as long."""
+    edits = _edits(F.col(f"{a}.length"), F.col(f"{b}.length"), threshold)
+    moved = F.coalesce(F.abs(F.col(f"{a}.at") - F.col(f"{b}.at")), F.lit(0))
+    return (F.col(f"{a}.h1") != F.col(f"{b}.h1")) & (F.abs(F.col(f"{a}.length") - F.col(f"{b}.length")) <= edits) & (moved <= edits)
+
+
+def _later_lines(lines: DataFrame, pairs: DataFrame, threshold: int, folder: str) -> DataFrame:
+    """(h1, h2) of the later line of each of the ``pairs`` (h1, g1) that is near."""
+    pairs = write_table(pairs.select(F.least("h1", "g1").alias("h1"), F.greatest("h1", "g1").alias("g1")).distinct(), f"{folder}/pairs")
+    wanted = write_table(pairs.select("h1").union(pairs.select("g1")).distinct(), f"{folder}/wanted")
+    texts = _with_texts(lines, wanted).groupBy("h1", "h2").agg(F.min(F.struct("doc", "body", "pos", "h1", "h2", "line")).alias("one"))
+    texts = write_table(texts.select("h1", "one"), f"{folder}/texts")
+    both = pairs.join(texts, "h1").join(texts.select(F.col("h1").alias("g1"), F.col("one").alias("other")), "g1")
+    edits = _edits(F.char_length("one.line"), F.char_length("other.line"), threshold)
+    near = both.where(F.call_function("levenshtein", F.col("one.line"), F.col("other.line"), edits) >= 0)
+    return write_table(near.select(F.greatest("one", "other").alias("later")).select("later.h1", "later.h2").distinct(), f"{folder}/later")
+
+
+def near_long_lines(lines: DataFrame, threshold: int) -> DataFrame:
+    """(h1, h2) of the distinct lines that have an earlier one within one edit for each ``CHARS_PER_EDIT`` characters.
+
+    All lines with a passage are first held against the earliest of them,
+    which settles most copies of a form; only the others are held against all.
+    """
+    folder = work_dir(lines.sparkSession, "long-lines")
+    alike = Window.partitionBy("passage")
+    one = F.struct("doc", "h1", "length", "at")
+    met = _passages(lines).select("passage", one.alias("one"), F.min(one).over(alike).alias("first"), F.max("h1").over(alike).alias("high"), F.min("h1").over(alike).alias("low"))
+    met = write_table(met.where(F.col("high") != F.col("low")).select("passage", "one", "first"), f"{folder}/met")
+    pairs = met.where(_could_meet("one", "first", threshold)).select("one.h1", F.col("first.h1").alias("g1"))
+    settled = _later_lines(lines, pairs, threshold, f"{folder}/first")
+    left = met.select("passage", "one", "one.h1").join(settled, "h1", "left_anti").select("passage", "one")
+    earlier = met.select("passage", F.col("one").alias("other"))
+    pairs = left.join(earlier, "passage").where((F.col("other.doc") <= F.col("one.doc")) & _could_meet("one", "other", threshold))
+    return settled.union(_later_lines(lines, pairs.select("one.h1", F.col("other.h1").alias("g1")), threshold, f"{folder}/all"))
+
+
 def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD, min_chars: int = MIN_CHARS, crowd: int = CROWD) -> DataFrame:
     """Positions of removable lines per text: doc, body and ``repeats`` (array of 0-based line numbers).
 
     ``docs`` has doc (id, never null), body (hash of the text) and text.
     """
     lines = _lines(docs, min_chars)
-    near = near_lines(lines, threshold, crowd).withColumn("near", F.lit(True))
+    length, long = F.char_length("line"), (threshold + 1) * CHARS_PER_EDIT
+    near = near_lines(lines.where(length < long + threshold), threshold, crowd).union(near_long_lines(lines.where(length >= long), threshold))
+    near = near.distinct().withColumn("near", F.lit(True))
     places = lines.select("h1", "h2", "doc", "body", "pos")
     kept = places.groupBy("h1", "h2").agg(F.min(F.struct("doc", "body", "pos")).alias("first"))
     marked = places.join(kept.join(near, ["h1", "h2"], "left"), ["h1", "h2"])
@@ -198,8 +274,10 @@ def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD, min_chars: int =
 
 
 def drop_repeated_lines(docs: DataFrame, threshold: int = THRESHOLD, min_chars: int = MIN_CHARS, crowd: int = CROWD) -> DataFrame:
-    """Documents without the lines that an earlier line of the corpus has within ``threshold`` edits.
+    """Documents without the lines that an earlier line of the corpus nearly has.
 
+    Nearly means within ``threshold`` edits (1 at least), or one for each
+    ``CHARS_PER_EDIT`` characters of the shorter line if that is more.
     Earlier means a smaller doc_id, then a higher place in the text. Lines
     under ``min_chars`` characters stay, as do all documents, null texts and
     other columns; a text whose every line is a repeat becomes empty. Rows that

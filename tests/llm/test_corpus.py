@@ -99,6 +99,21 @@ def test_lines_equal_all_pairs(spark, threshold, crowd):
     assert sorted((tuple(r) for r in found.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_long_lines_may_differ_in_a_twentieth(spark):
+    rnd = random.Random(6)
+    bases = ["".join(rnd.choice("abcdefgh ") for _ in range(n)) for n in (39, 40, 41, 60, 90, 150, 260, 400)] + ["-" * 200, "to and fro, " * 20]
+    docs = []
+    for i in range(60):
+        base = bases[i % len(bases)]
+        docs.append((i, edited(rnd, base, rnd.choice([1, len(base) // 40, len(base) // 20, len(base) // 15]))))
+    allowed = lambda a, b: max(1, min(len(a), len(b)) // 20)
+    least = {i: min((distance(a, b) for _, b in docs[:i] if abs(len(a) - len(b)) <= allowed(a, b) and distance(a, b) <= allowed(a, b)), default=None) for i, a in docs}
+    gone = {i for i, edits in least.items() if edits is not None}
+    assert any(least[i] > 1 for i in gone)
+    found = drop_repeated_lines(spark.createDataFrame(docs, DOCS)).collect()
+    assert {r["doc_id"] for r in found if not r["text"]} == gone
+
+
 def test_bit_parallel_distance_equals_the_table(spark):
     rnd = random.Random(2)
     pairs = [(a, edited(rnd, a, rnd.randint(0, 4))) for a in ("".join(rnd.choice("abé") for _ in range(rnd.randint(8, 20))) for _ in range(500))]
