@@ -6,14 +6,14 @@ split each group into ordered buckets first:
 
 1. count rows per group and pick a bucket count so that a bucket holds about
    ``target`` rows (one small aggregation);
-2. assign each row a bucket that preserves order: ``floor(u * B)`` for a keyed
-   uniform order, or the number of approximate-quantile bounds below the value
-   for a value order;
+2. assign each row a bucket that preserves order: the number of
+   approximate-quantile bounds below its value;
 3. total each bucket (map-side combined), accumulate those few totals per
    group to get bucket offsets, join them back (a tiny table);
 4. finish with a window per (group, bucket) plus the offset.
 
 The result is exact; the approximate quantiles only decide bucket sizes.
+Ranks need no counts or quantiles first: see ``hash_rank`` and ``range_rank``.
 """
 
 from __future__ import annotations
@@ -25,8 +25,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheaf.functions.random import keyed_uniform
+from sheaf.session import work_dir
+from sheaf.sources.sinks import write_table
 
 DEFAULT_TARGET = 2_000_000
+#: Buckets of a keyed order; ten billion rows leave ten million to sort in each.
+HASH_BUCKETS = 1024
 _G = "__grp"
 
 
@@ -55,6 +59,13 @@ def _attach(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.join(named, same).drop(*[f"__key_{k}" for k in keys])
 
 
+def _offsets(rows: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
+    """Per group and bucket: ``__off`` rows in earlier buckets, and ``__n`` rows in the whole group."""
+    counts, group = rows.groupBy(*by, bucket).agg(F.count(F.lit(1)).alias("__c")), Window.partitionBy(*by)
+    before = F.sum("__c").over(group.orderBy(bucket)) - F.col("__c")
+    return counts.withColumns({"__off": before, "__n": F.sum("__c").over(group)}).drop("__c")
+
+
 def hash_rank(
     df: DataFrame,
     key: str,
@@ -63,35 +74,49 @@ def hash_rank(
     salt: str = "rank",
     out: str = "position",
     size_col: str | None = None,
-    target: int = DEFAULT_TARGET,
+    buckets: int = HASH_BUCKETS,
 ) -> DataFrame:
     """0-based position of each row in a keyed pseudo-random order within ``by``.
 
     The order is by (keyed uniform of ``key``, ``key``), so it is a total order
     fixed by the seed and independent of partitioning. ``size_col`` adds the
     group's row count. ``key`` must be unique within a group.
+
+    The uniform itself deals the rows into equal ordered buckets, so the input
+    is read once, ranked per bucket and written once; bucket sizes then turn
+    the ranks into positions.
     """
-    d, g = _groups(df, by)
-    d = d.withColumn("__u", keyed_uniform(F.col(key), seed=seed, salt=salt))
-    counts = d.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
-    d = _attach(d, counts, by)
-    d = d.withColumn(
-        "__b",
-        F.least(
-            F.floor(F.col("__u") * F.ceil(F.col("__n") / F.lit(float(target)))),
-            F.ceil(F.col("__n") / F.lit(float(target))) - 1,
-        ).cast("long"),
-    )
-    totals = d.groupBy(*g, "__b").agg(F.count(F.lit(1)).alias("__c"))
-    offsets = totals.withColumn(
-        "__off", F.sum("__c").over(Window.partitionBy(*g).orderBy("__b")) - F.col("__c")
-    ).drop("__c")
-    d = _attach(d, offsets if by else offsets.drop(_G), [*by, "__b"])
-    w = Window.partitionBy(*g, "__b").orderBy("__u", key)
-    d = d.withColumn(out, (F.row_number().over(w) - 1 + F.col("__off")).cast("long"))
+    d = df.withColumn("__u", keyed_uniform(F.col(key), seed=seed, salt=salt))
+    d = d.withColumn("__b", F.floor(F.col("__u") * buckets).cast("int"))
+    place = F.row_number().over(Window.partitionBy(*by, "__b").orderBy("__u", key)) - 1
+    d = write_table(d.withColumn("__r", place).drop("__u"), work_dir(df.sparkSession, "ranks"))
+    d = _attach(d, _offsets(d, by, "__b"), [*by, "__b"])
+    d = d.withColumn(out, (F.col("__r") + F.col("__off")).cast("long"))
     if size_col:
         d = d.withColumn(size_col, F.col("__n"))
-    return _drop_const(d.drop(*[c for c in ("__u", "__n", "__b", "__off") if c != size_col]), by)
+    return d.drop(*[c for c in ("__b", "__r", "__off", "__n") if c != size_col])
+
+
+def range_rank(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), out: str = "position", size: str = "size", group: str = "group") -> DataFrame:
+    """0-based position of each row by ``order`` within ``by``, with the group's row count and a number for the group.
+
+    Rows are sorted in range partitions and written once with their place
+    there; the partitions' counts turn places into positions. Group numbers
+    ascend with the groups. Nulls come first. Together ``by`` and ``order``
+    should tell rows apart, since equal ones share a partition.
+    """
+    keys = [*by, *order]
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("__row", F.monotonically_increasing_id())
+    d = write_table(placed, work_dir(df.sparkSession, "ranks")).withColumn("__b", F.shiftright("__row", 33))
+    first = d.groupBy(*by, "__b").agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__c"))
+    whole = Window.partitionBy(*by)
+    first = first.select(
+        *by, "__b", "__first",
+        (F.sum("__c").over(whole.orderBy("__b")) - F.col("__c")).alias("__off"),
+        F.sum("__c").over(whole).alias(size), F.min("__first").over(whole).alias(group),
+    )
+    d = _attach(d, first, [*by, "__b"])
+    return d.withColumn(out, F.col("__row") - F.col("__first") + F.col("__off")).drop("__row", "__b", "__first", "__off")
 
 
 def running_totals(

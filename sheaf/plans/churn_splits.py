@@ -95,7 +95,7 @@ def churn_mixup(spark: SparkSession, data_dir: str, p: float = 0.8, seed=HOLDOUT
     clean = clean_table(spark, data_dir)
     spec = FeatureSpec.fit(clean)
     vectors = spec.vector(train_rows(spark, data_dir))
-    return S.mix_rows(vectors, "customer_id", "features", p=p, seed=seed).select(
+    return S.mix_rows(vectors, "customer_id", p=p, seed=seed).select(
         "customer_id", "features", "label", "mixed"
     )
 

@@ -77,7 +77,7 @@ def test_exact_quantiles_match_numpy(spark):
 def test_stratified_folds_are_disjoint_complete_and_balanced(spark):
     rows = [(f"c{i:04d}", int(i % 7 == 0)) for i in range(503)]
     df = spark.createDataFrame(rows, "key string, label int")
-    got = S.stratified_kfold(df, "key", "label", k=5, target=40).collect()
+    got = S.stratified_kfold(df, "key", "label", k=5).collect()
     assert sorted(r["key"] for r in got) == sorted(k for k, _ in rows)
     for label in (0, 1):
         sizes = np.bincount([r["fold"] for r in got if r["label"] == label], minlength=5)
@@ -88,8 +88,8 @@ def test_stratified_folds_are_disjoint_complete_and_balanced(spark):
 
 def test_shuffle_positions_do_not_depend_on_partitioning(spark):
     df = spark.createDataFrame([(f"k{i}",) for i in range(200)], "key string")
-    a = {r["key"]: r["position"] for r in S.shuffle_positions(df, "key", target=30).collect()}
-    b = {r["key"]: r["position"] for r in S.shuffle_positions(df.repartition(7), "key", target=30).collect()}
+    a = {r["key"]: r["position"] for r in S.shuffle_positions(df, "key").collect()}
+    b = {r["key"]: r["position"] for r in S.shuffle_positions(df.repartition(7), "key").collect()}
     assert a == b and sorted(a.values()) == list(range(200))
 
 
