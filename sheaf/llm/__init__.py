@@ -13,4 +13,7 @@ applies it to the tables of a data folder:
     pieces          SentencePiece ids through tables of distinct chunks
     credentials     secrets found by one combined automaton
     chat            token-budgeted chat windows with loss masks
+    manifest        Merkle tree of a table's rows with a proof for each
+    spelling        spelling variants through variable-length grams
+    packing         documents packed into training sequences
 """
