@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Mapping
 from functools import lru_cache
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sheaf.llm.words import ranges, slices
+from sheaf.llm.words import slices, text_bytes
 from sheaf.operators.prefix import range_rank
 from sheaf.session import work_dir
 from sheaf.sources.sinks import write_table
@@ -36,12 +37,14 @@ END_ID = 1
 SLICE_BYTES = 4 << 20
 #: Words whose ids a Python worker keeps.
 KEPT_WORDS = 400_000
+#: Byte-level models write bytes without a visible Latin-1 character as the characters from 256 on.
+_BYTE_CHARS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordCoder:
     """Token ids of texts, for tokenizers that split at white space and between letters and punctuation.
 
-    Each distinct word is tokenized once, without the marks behind it.
+    Ids of distinct words are kept from text to text.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -49,24 +52,33 @@ class WordCoder:
         whole, *parts = self._ids(["Ab c., \n e", "ab", "c", ".,", "e"])
         if whole != list(chain.from_iterable(parts)):
             raise ValueError("this tokenizer joins words with what stands around them")
-        self.known: dict[str, list[int]] = {}
+        self.model = self.tokenizer.model
+        self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    @staticmethod
-    def _split(chunk: str) -> tuple[str, str]:
-        """A plain word in lower case and the marks behind it; anything else stays whole."""
-        word = chunk.rstrip(".,")
-        return (word.lower(), chunk[len(word) :]) if word.isascii() and word.isalpha() else (chunk, "")
+    def _plain(self, word: str) -> list[int]:
+        """Ids of Latin letters or marks, of which the tokenizer only changes the case before its model sees their bytes."""
+        if not word:
+            return []
+        word = word.lower() if word.isascii() else word.lower().encode().decode("latin-1").translate(_BYTE_CHARS)
+        return [token.id for token in self.model.tokenize(word)]
 
-    def _distinct(self, chunks: list[str]) -> list[list[int]]:
-        split = [self._split(chunk) for chunk in chunks]
+    def _distinct(self, chunks: list[str]) -> list[bytes]:
+        """32-bit ids of each chunk."""
         if len(self.known) > KEPT_WORDS:
             self.known = {}
-        new = list({part for parts in split for part in parts if part not in self.known})
-        self.known.update(zip(new, self._ids(new), strict=True))
-        return [self.known[word] + self.known[marks] if marks else self.known[word] for word, marks in split]
+        known, others = self.known, []
+        for chunk in chunks:
+            if chunk not in known:
+                word = chunk.rstrip(".,")
+                if word.isalpha() and (word.isascii() or max(word) <= "ÿ"):
+                    known[chunk] = array("i", self._plain(word) + self._plain(chunk[len(word) :])).tobytes()
+                else:
+                    others.append(chunk)
+        known.update(zip(others, (array("i", ids).tobytes() for ids in self._ids(others)), strict=True))
+        return [known[chunk] for chunk in chunks]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text, without special ones; null counts as empty."""
@@ -74,13 +86,10 @@ class WordCoder:
         for _, part in slices(texts, SLICE_BYTES):
             chunks = pc.ascii_split_whitespace(pc.fill_null(part, ""))
             table = chunks.flatten().dictionary_encode()
-            distinct = self._distinct(table.dictionary.to_pylist())
-            lengths = np.fromiter(map(len, distinct), np.int64, len(distinct))
-            ids = np.fromiter(chain.from_iterable(distinct), np.int32, int(lengths.sum()))
-            chunk = table.indices.to_numpy()
-            size = lengths[chunk]
-            found, ends = ids[ranges((np.cumsum(lengths) - lengths)[chunk], size)], np.append(0, np.cumsum(size))
-            bounds = ends[np.append(0, np.cumsum(pc.list_value_length(chunks).to_numpy()))]
+            taken = pa.array(self._distinct(table.dictionary.to_pylist()), pa.binary()).take(table.indices)
+            found, ends = text_bytes(taken)
+            found = np.frombuffer(found, np.int32)
+            bounds = ends[np.append(0, np.cumsum(pc.list_value_length(chunks).to_numpy()))] // 4
             out += [found[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         return out
 

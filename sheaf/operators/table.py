@@ -3,7 +3,7 @@
 Small, composable DataFrame -> DataFrame steps that the jobs share and that
 users reach for directly: reading CSV exports and split folders, writing
 result tables, projecting and coercing columns, validating a model input,
-attaching or looking up columns by key, aligning result tables by name,
+attaching columns by key, aligning result tables by name,
 bootstrap intervals for grouped means, and user-defined metrics.
 """
 
@@ -15,9 +15,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from sheaf.functions.random import keyed_uniform
+from sheaf.operators.split import holdout
 
 
 # ---- readers and writers --------------------------------------------------------
@@ -29,14 +30,36 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return reader.csv(path)
 
 
-def read_splits(spark: SparkSession, folder: str, fmt: str = "csv", schema: str | None = None) -> DataFrame:
-    """``train`` and ``test`` tables of a folder as one table with a ``role`` column, aligned by name."""
-    parts = []
-    for role in ("train", "test"):
-        path = os.path.join(folder, f"{role}.{fmt}")
-        df = read_csv(spark, path, schema) if fmt == "csv" else spark.read.format(fmt).load(path)
-        parts.append(df.withColumn("role", F.lit(role)))
-    return union_results(*parts)
+#: Values come back as written: outer blanks, quotes and line breaks included.
+EXACT_CSV = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` from a CSV file or folder with header lines, found by name.
+
+    Empty fields are null. A missing column is an error, and so is a value
+    that its type can't hold.
+    """
+    text = spark.read.options(**EXACT_CSV, multiLine="true", inferSchema="false").csv(path)
+    fields = StructType.fromDDL(schema).fields
+    missing = [f.name for f in fields if f.name not in text.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return text.select(*[F.when(F.col(f"`{f.name}`") != "", F.col(f"`{f.name}`")).cast(f.dataType).alias(f.name) for f in fields])
+
+
+def write_exact_csv(df: DataFrame, path: str) -> None:
+    """Write a folder of CSV files that :func:`read_exact_csv` reads back."""
+    df.write.options(**EXACT_CSV, quoteAll="true", emptyValue="").csv(path)
+
+
+def read_splits(spark: SparkSession, folder: str, schema: str, key: str, val_frac: float = 0.05, seed=42) -> DataFrame:
+    """``train.csv`` and ``test.csv`` of a folder with a ``role``: test, or train and val for the training file.
+
+    Exactly ceil(val_frac * n) of its n rows are val, chosen by ``key``.
+    """
+    train, test = (read_exact_csv(spark, os.path.join(folder, f"{role}.csv"), schema) for role in ("train", "test"))
+    return union_results(holdout(train, key, frac=val_frac, seed=seed), test.withColumn("role", F.lit("test")))
 
 
 def read_results(spark: SparkSession, path: str, decimal_cols: Sequence[str] = (), fmt: str = "parquet") -> DataFrame:
@@ -134,19 +157,6 @@ def attach_columns(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Dat
     return left.join(right, list(key), "full")
 
 
-def embed_lookup(df: DataFrame, table: DataFrame, cols: Sequence[str], value: str = "vector") -> DataFrame:
-    """Replace each categorical id column with its vector from (column, id, vector); others pass through.
-
-    The embedding table has one row per (column, id): its size is the
-    vocabulary, not the data, and is broadcast.
-    """
-    out = df
-    for c in cols:
-        t = table.where(F.col("column") == c).select(F.col("id").alias(c), F.col(value).alias(f"{c}_{value}"))
-        out = out.join(F.broadcast(t), c, "left")
-    return out
-
-
 def union_results(*dfs: DataFrame, distinct: bool = False) -> DataFrame:
     """Tables aligned by column name, missing columns null; optionally without repeated rows."""
     out = dfs[0]

@@ -84,6 +84,21 @@ def churn_weighted_resample(spark: SparkSession, data_dir: str, seed=HOLDOUT_SEE
     )
 
 
+#: Draw weights that come with the job: one per churn class, or a column of the customers.
+CLASS_DRAW_WEIGHTS = {0: 1.0, 1: 3.0}
+DRAW_WEIGHT_COLUMN = "monthly_charges"
+
+
+def churn_supplied_weight_draws(spark: SparkSession, data_dir: str, class_weights: dict = CLASS_DRAW_WEIGHTS,
+                                column: str = DRAW_WEIGHT_COLUMN, seed=HOLDOUT_SEED) -> DataFrame:
+    """As many draws of trainval customers as there are, once by class weights and once by a column's values."""
+    rows = trainval(spark, data_dir).select("customer_id", "churn_flag", F.col(column).cast("double").alias("weight"))
+    weighted = {"class": S.supplied_weights(rows.drop("weight"), "churn_flag", class_weights), "column": rows}
+    drawn = [S.weighted_resample(w, "customer_id", "weight", seed=seed, keep=["churn_flag", "weight"]).select(
+        F.lit(name).alias("weighting"), "draw", "customer_id", "churn_flag", "weight") for name, w in weighted.items()]
+    return drawn[0].union(drawn[1])
+
+
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean subscribers in the train role of the validation carve-out."""
     roles = churn_validation_holdout(spark, data_dir)

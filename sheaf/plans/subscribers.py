@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.functions.text import yes_no
@@ -151,6 +151,22 @@ def recode(c: str):
     return expr.otherwise(col.try_cast("double"))
 
 
+def feature_vector(names: list[str]) -> Column:
+    """The model input for a saved list of feature names; a category that the list lacks gives 0 in all its field's indicators."""
+
+    def feature(name: str) -> Column:
+        if name in RECODED_FIELDS:
+            return recode(name)
+        if name in NUMERIC_FIELDS:
+            return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+        for field in INDICATOR_FIELDS:
+            if name.startswith(f"{field}_"):
+                return F.coalesce((F.col(field) == name.removeprefix(f"{field}_")).cast("double"), F.lit(0.0))
+        raise ValueError(f"unknown feature {name}")
+
+    return F.array(*[feature(name).cast("double") for name in names])
+
+
 class FeatureSpec:
     """Frozen list of model features for the clean subscriber table."""
 

@@ -12,7 +12,8 @@ from sheaf.llm.packing import WordCoder, document_places, fillings, pack, packed
 
 #: Made-up texts with contractions, marks, accents, combining letters, control and special strings.
 TEXTS = [None, "", "  ", "It's WE'LL don't, 'tis.", "a.b,c.. d., e .f", "ÀÉ é ΑΣ ΑΣ. İ ß x y", "<|endoftext|> <|ENDOFTEXT|>. a<|startoftext|>b",
-         "12,345.67 3rd.", "\x00 \x1f\x85\t\r\n\x0b\x0c", "日本語。テスト 👩‍👩‍👧 ́a", "word " * 3000]
+         "12,345.67 3rd.", "\x00 \x1f\x85\t\r\n\x0b\x0c", "日本語。テスト 👩‍👩‍👧 ́a", "word " * 3000,
+         " ".join(f"{chr(c)}a{chr(c)}. {chr(c)}" for c in range(33, 700))]
 
 
 @pytest.fixture(scope="module")
@@ -109,8 +110,8 @@ def test_sequences_hold_every_document(spark, tokenizer_file):
         for doc, ids in zip(r["doc_ids"], np.split(r["ids"], ends[:-1]), strict=True):
             found.setdefault(doc, []).append(ids.tolist())
     for doc, text in enumerate(TEXTS):
-        pieces = sorted(found[doc], key=lambda ids: (-len(ids), ids[-1] == 1))
-        assert sum(pieces, []) == plain.encode(text or "", add_special_tokens=False).ids + [1]
+        ids = plain.encode(text or "", add_special_tokens=False).ids + [1]
+        assert sorted(found[doc]) == sorted(ids[at : at + 512] for at in range(0, len(ids), 512))
 
 
 def test_places_of_a_table(spark, sf_small, tokenizer_file):

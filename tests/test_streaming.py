@@ -1,12 +1,16 @@
-"""The streaming bar job ends with the same bars as the batch job, and a restart counts nothing twice."""
+"""Streaming jobs end with the same tables as batch jobs, and a restart counts nothing twice."""
 
 import os
 
 from pyspark.sql import functions as F
 
+from sheaf.operators import models as ML
 from sheaf.plans import prices
+from sheaf.plans.churn_models import LABELS, feature_rows
+from sheaf.plans.subscribers import clean_subscribers
 from sheaf.sources.tables import SCHEMAS, read_table
 from sheaf.streaming.bars import read_bars, run_daily_bars
+from sheaf.streaming.scoring import rejected_customers, run_scoring, scored_customers
 
 
 def _write_arrivals(spark, sf_small, folder, parts):
@@ -39,3 +43,31 @@ def test_stream_equals_batch_and_restart_is_idempotent(spark, sf_small, scratch)
     stream(5)
     assert _rows(read_bars(spark, out)) == want
     assert read_bars(spark, out).groupBy("symbol", "day").count().where(F.col("count") > 1).count() == 0
+
+
+def test_scores_of_arriving_rows_equal_batch_scores(spark, sf_small, scratch):
+    spec, rows = feature_rows(spark, sf_small)
+    model = ML.fit_pipeline(rows.where("role = 'trainval'"), ML.forest({"n_estimators": 5, "max_depth": 4}))
+    ML.save_model(model, os.path.join(scratch, "model"), spec.names, LABELS)
+    raw = read_table(spark, sf_small, "subscribers")
+    some = raw.where("partner = 'Yes'").orderBy("customer_id").limit(3)
+    # Made-up faults: a second version of two customers, and a flag that is neither yes nor no.
+    raw = raw.union(some.withColumn("tenure", F.col("tenure") + 1).limit(2)).union(some.withColumns({"customer_id": F.lit("new"), "partner": F.lit("?")}).limit(1))
+    source, out, progress = (os.path.join(scratch, name) for name in ("rows", "scores", "progress"))
+
+    def score_new(part):
+        part.repartition(2).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(SCHEMAS["subscribers"]).option("maxFilesPerTrigger", 1).parquet(source)
+        run_scoring(stream, os.path.join(scratch, "model"), out, progress).awaitTermination()
+
+    half = F.xxhash64("tenure", "customer_id") % 2 == 0
+    score_new(raw.where(half))
+    assert scored_customers(spark, out).count() > 0
+    score_new(raw.where(~half).union(raw.where(half).limit(20)))
+    cleaned = clean_subscribers(raw)
+    want = {r["customer_id"]: r["score"] for r in ML.score(model, rows, ["customer_id"]).join(cleaned.where("reason is null"), "customer_id").collect()}
+    got = scored_customers(spark, out).collect()
+    assert {r["customer_id"]: r["score"] for r in got} == want and len(got) == len(want)
+    assert all(r["prediction"] == (r["score"] > 0.5) for r in got)
+    rejected = {r["customer_id"]: r["reason"] for r in rejected_customers(spark, out).collect()}
+    assert rejected == {r["customer_id"]: r["reason"] for r in cleaned.where("reason is not null").collect()} and "bad_flag:partner" in rejected.values()

@@ -35,13 +35,6 @@ def test_project_coerce_and_select_by_type(spark):
     assert T.select_by_type(typed).columns == ["s", "v"]
 
 
-def test_embed_lookup_replaces_ids_with_vectors(spark):
-    df = spark.createDataFrame([(1, 0, 9.5), (2, 1, 1.5), (3, 5, 0.0)], "row int, cat int, x double")
-    table = spark.createDataFrame([("cat", 0, [0.1, 0.2]), ("cat", 1, [0.3, 0.4])], "column string, id int, vector array<double>")
-    got = {r["row"]: r["cat_vector"] for r in T.embed_lookup(df, table, ["cat"]).collect()}
-    assert got == {1: [0.1, 0.2], 2: [0.3, 0.4], 3: None}
-
-
 def test_bootstrap_interval_holds_the_mean(spark):
     rng = np.random.default_rng(1)
     rows = [(g, f"k{g}{i}", float(v)) for g in ("a", "b") for i, v in enumerate(rng.normal(g == "a", 1, 150))]
@@ -63,13 +56,21 @@ def test_registered_metrics_evaluate_in_one_pass(spark):
     assert got == {("m", "mae"): 0.5, ("m", "rows"): 2.0, ("n", "mae"): 0.0, ("n", "rows"): 1.0}
 
 
-def test_csv_split_round_trip(spark, scratch):
-    df = spark.createDataFrame([(1, "a", 0.5), (2, "b", None)], "id int, s string, v double")
-    for role in ("train", "test"):
-        df.where(F.col("id") == (1 if role == "train" else 2)).coalesce(1).write.option("header", "true").csv(
-            os.path.join(scratch, f"{role}.csv"))
-    got = sorted(tuple(r) for r in T.read_splits(spark, scratch, schema="id int, s string, v double").collect())
-    assert got == [(1, "a", 0.5, "train"), (2, "b", None, "test")]
+#: Made-up values that a careless CSV reader or writer changes.
+ODD_VALUES = [" a ", "x,y", 'say "hi"', '"', "a\nb\r\nc", "é\tß", "\\", "NULL", "#1", "'"]
+
+
+def test_csv_splits_keep_every_value(spark, scratch):
+    rows = [(i, ODD_VALUES[i % 10], None if i % 7 else 0.1 * i) for i in range(100)] + [(100, None, 1e-300), (101, "", 1.0)]
+    df = spark.createDataFrame(rows, "id int, s string, v double").repartition(3)
+    T.write_exact_csv(df.where("id < 90"), os.path.join(scratch, "train.csv"))
+    T.write_exact_csv(df.where("id >= 90").select("v", "s", "id"), os.path.join(scratch, "test.csv"))
+    got = T.read_splits(spark, scratch, "id int, s string, v double", "id").collect()
+    assert sorted(tuple(r)[:3] for r in got) == sorted((i, s or None, v) for i, s, v in rows)
+    roles = {role: {r["id"] for r in got if r["role"] == role} for role in ("train", "val", "test")}
+    assert roles["test"] == set(range(90, 102)) and len(roles["val"]) == 5 and len(roles["train"]) == 85
+    with pytest.raises(ValueError, match="lacks the columns w"):
+        T.read_splits(spark, scratch, "id int, w string", "id")
 
 
 def test_reshape_rows(spark):
