@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheaf.functions.arrays import argmax, clip_prob, softmax
-from sheaf.operators.prefix import DEFAULT_TARGET, running_totals
+from sheaf.operators.prefix import DEFAULT_TARGET, attach, bucket_offsets, running_totals
+from sheaf.session import work_dir
+from sheaf.sources.sinks import write_table
 
 
 def decisions(df: DataFrame, score: str = "score", label: str = "label", threshold: float = 0.5) -> DataFrame:
@@ -50,6 +52,8 @@ def score_points(df: DataFrame, by: Sequence[str], label: str, score: str,
         )
         .withColumn("one", F.lit(1).cast("long"))
     )
+    # written once: the totals below read the distinct scores several times, but the predictions only here
+    pts = write_table(pts, work_dir(df.sparkSession, "score-points"))
     cum = running_totals(pts, by, "threshold", ["pos", "neg", "one"], descending=True, target=target)
     return cum.select(
         *by, "threshold", "pos", "neg",
@@ -87,30 +91,26 @@ def roc_points(df: DataFrame, by: Sequence[str], label: str = "label", score: st
     """ROC curve per group: origin then one point per distinct score, descending.
 
     With ``drop_intermediate`` a point whose second differences in both fps and
-    tps are zero is dropped (first and last kept). Neighbours are found by
-    equi-joins on the threshold index, not by a window over the whole group.
+    tps are zero is dropped (first and last kept). Curves are cut into blocks
+    of ``target`` points; a block also gets the points next to its edges, so
+    neighbours need neither a self-join nor a window over the whole group.
     """
     by = list(by)
     pts = score_points(df, by, label, score, target).where((F.col("P") > 0) & (F.col("N") > 0))
-    origin = pts.where(F.col("idx") == 1).select(
-        *by, F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("long").alias("tps"),
-        F.lit(0).cast("long").alias("fps"), "P", "N", F.lit(0).cast("long").alias("idx"),
-    )
-    curve = pts.select(*by, "threshold", "tps", "fps", "P", "N", "idx").unionByName(origin)
-    if drop_intermediate:
-        prev = curve.select(*by, (F.col("idx") + 1).alias("idx"), F.col("tps").alias("tp_prev"), F.col("fps").alias("fp_prev"))
-        nxt = curve.select(*by, (F.col("idx") - 1).alias("idx"), F.col("tps").alias("tp_next"), F.col("fps").alias("fp_next"))
-        j = curve.join(prev, by + ["idx"], "left").join(nxt, by + ["idx"], "left")
-        inner = F.col("tp_prev").isNotNull() & F.col("tp_next").isNotNull()
-        flat = (
-            (F.col("tp_next") - 2 * F.col("tps") + F.col("tp_prev") == 0)
-            & (F.col("fp_next") - 2 * F.col("fps") + F.col("fp_prev") == 0)
-        )
-        curve = j.where(~(inner & flat)).drop("tp_prev", "fp_prev", "tp_next", "fp_next")
-    ranked = running_totals(curve.withColumn("__one", F.lit(1)), by, "idx", ["__one"], target=target)
-    return ranked.select(
+    own, origin = F.struct("idx", "threshold", "tps", "fps"), [F.lit(0).cast("long").alias(c) for c in ("idx", "tps", "fps")]
+    origin = F.struct(origin[0], F.lit(None).cast("double").alias("threshold"), *origin[1:])
+    points = F.when(F.col("idx") == 1, F.array(origin, own)).otherwise(F.array(own))
+    curve = pts.select(*by, "P", "N", F.explode(points).alias("point")).select(*by, "P", "N", "point.*")
+    block = lambda step: F.expr(f"(idx + {step}) div {int(target)}L")
+    near = curve.withColumn("block", F.explode(F.array_distinct(F.array(block(-1), block(0), block(1)))))
+    in_order = Window.partitionBy(*by, "block").orderBy("idx")
+    bends = lambda c: F.coalesce(F.lead(c).over(in_order) - 2 * F.col(c) + F.lag(c).over(in_order) != 0, F.lit(True))
+    near = near.withColumn("kept", bends("tps") | bends("fps") if drop_intermediate else F.lit(True))
+    kept = near.where((F.col("block") == block(0)) & F.col("kept")).withColumn("place", F.row_number().over(in_order) - 1)
+    kept = write_table(kept, work_dir(df.sparkSession, "roc-points"))
+    return attach(kept, bucket_offsets(kept, by, "block"), [*by, "block"]).select(
         *by,
-        (F.col("cum___one") - 1).cast("int").alias("point"),
+        (F.col("place") + F.col("__off")).cast("int").alias("point"),
         "threshold",
         (F.col("fps") / F.col("N")).alias("fpr"),
         (F.col("tps") / F.col("P")).alias("tpr"),

@@ -50,7 +50,7 @@ def _bucket_count(counts: DataFrame, target: int) -> int:
     return max(1, math.ceil(largest / max(1, target)))
 
 
-def _attach(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+def attach(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join per-group values to their rows; null keys are groups like any other. Without keys ``small`` is one row."""
     if not keys:
         return df.crossJoin(F.broadcast(small))
@@ -59,7 +59,7 @@ def _attach(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.join(named, same).drop(*[f"__key_{k}" for k in keys])
 
 
-def _offsets(rows: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
+def bucket_offsets(rows: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
     """Per group and bucket: ``__off`` rows in earlier buckets, and ``__n`` rows in the whole group."""
     counts, group = rows.groupBy(*by, bucket).agg(F.count(F.lit(1)).alias("__c")), Window.partitionBy(*by)
     before = F.sum("__c").over(group.orderBy(bucket)) - F.col("__c")
@@ -90,7 +90,7 @@ def hash_rank(
     d = d.withColumn("__b", F.floor(F.col("__u") * buckets).cast("int"))
     place = F.row_number().over(Window.partitionBy(*by, "__b").orderBy("__u", key)) - 1
     d = write_table(d.withColumn("__r", place).drop("__u"), work_dir(df.sparkSession, "ranks"))
-    d = _attach(d, _offsets(d, by, "__b"), [*by, "__b"])
+    d = attach(d, bucket_offsets(d, by, "__b"), [*by, "__b"])
     d = d.withColumn(out, (F.col("__r") + F.col("__off")).cast("long"))
     if size_col:
         d = d.withColumn(size_col, F.col("__n"))
@@ -115,7 +115,7 @@ def range_rank(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), out:
         (F.sum("__c").over(whole.orderBy("__b")) - F.col("__c")).alias("__off"),
         F.sum("__c").over(whole).alias(size), F.min("__first").over(whole).alias(group),
     )
-    d = _attach(d, first, [*by, "__b"])
+    d = attach(d, first, [*by, "__b"])
     return d.withColumn(out, F.col("__row") - F.col("__first") + F.col("__off")).drop("__row", "__b", "__first", "__off")
 
 
@@ -141,7 +141,7 @@ def running_totals(
     fracs = [i / buckets for i in range(1, buckets)]
     if fracs:
         bounds = d.groupBy(*by).agg(F.percentile_approx(order, fracs, 10000).alias("__bounds"))
-        d = _attach(d, bounds, by)
+        d = attach(d, bounds, by)
         d = d.withColumn("__b", F.size(F.filter(F.col("__bounds"), lambda b: b < F.col(order)))).drop("__bounds")
     else:
         d = d.withColumn("__b", F.pmod(F.hash(order), F.lit(1)))
@@ -153,7 +153,7 @@ def running_totals(
             total_prefix + s, F.sum("__t_" + s).over(gw)
         )
     totals = totals.drop(*["__t_" + s for s in sums])
-    d = _attach(d, totals if by else totals.drop(_G), [*by, "__b"])
+    d = attach(d, totals if by else totals.drop(_G), [*by, "__b"])
     ow = F.col(order).desc() if descending else F.col(order).asc()
     w = Window.partitionBy(*g, "__b").orderBy(ow).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     for s in sums:

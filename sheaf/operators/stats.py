@@ -190,9 +190,8 @@ def box_stats(df: DataFrame, by: Sequence[str], y: str, target: int = DEFAULT_TA
 def kde_grid(df: DataFrame, by: Sequence[str], y: str, points: int = 100) -> DataFrame:
     """Gaussian KDE with Scott's bandwidth s n^(-1/5) on ``points`` evenly spaced points.
 
-    Moments per group are tiny; each value is joined to its group's moments and
-    exploded over the grid, then averaged per point, so the work spreads over
-    all values instead of one task per group.
+    Each grid point is an average of its own, so all points of a group add up
+    in one pass and no value is copied.
     """
     by = list(by)
     x = df.where(F.col(y).isNotNull() & ~F.isnan(F.col(y)))
@@ -201,11 +200,8 @@ def kde_grid(df: DataFrame, by: Sequence[str], y: str, points: int = 100) -> Dat
     ).where((F.col("n") >= 2) & (F.col("s") > 0))
     m = m.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     m = m.withColumn("start", F.col("lo") - 3 * F.col("h")).withColumn("stop", F.col("hi") + 3 * F.col("h"))
-    j = x.join(m, by)
-    j = j.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-    grid_x = F.col("start") + (F.col("stop") - F.col("start")) * F.col("point") / F.lit(points - 1)
-    j = j.withColumn("x", grid_x)
-    kern = F.exp(-F.pow((F.col("x") - F.col(y)) / F.col("h"), 2) / 2) / (F.col("h") * F.lit(math.sqrt(2 * math.pi)))
-    return j.groupBy(*by, "point").agg(F.first("x").alias("x"), F.avg(kern).alias("density")).select(
-        *by, F.col("point").cast("int").alias("point"), "x", "density"
-    )
+    grid_x = lambda point: F.col("start") + (F.col("stop") - F.col("start")) * point / F.lit(points - 1)
+    kern = lambda at: F.exp(-F.pow((at - F.col(y)) / F.col("h"), 2) / 2) / (F.col("h") * F.lit(math.sqrt(2 * math.pi)))
+    sums = x.join(m, by).groupBy(*by, "start", "stop").agg(*[F.avg(kern(grid_x(F.lit(i)))).alias(f"d{i}") for i in range(points)])
+    rows = sums.select(*by, "start", "stop", F.posexplode(F.array(*[f"d{i}" for i in range(points)])).alias("point", "density"))
+    return rows.select(*by, "point", grid_x(F.col("point")).alias("x"), "density")

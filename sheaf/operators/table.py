@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from sheaf.functions.random import keyed_uniform
 from sheaf.operators.split import holdout
 
 
@@ -171,21 +170,25 @@ def bootstrap_mean(df: DataFrame, by: Sequence[str], value: str, key: str, round
                    seed=42) -> DataFrame:
     """Mean per group with a percentile bootstrap interval from Poisson(1) weights.
 
-    Each row gets, per round, a Poisson(1) count from a keyed uniform (an
+    Each row gets, per round, a Poisson(1) count from a hash of its key (an
     inverse-CDF lookup), so resamples are reproducible and independent of
-    partitioning; rounds are aggregated as (group, round) sums.
+    partitioning; every round is a sum of its own, so no row is copied.
     """
     by = list(by)
     # Poisson(1) cumulative probabilities for counts 0..7 (the rest is below 1e-5).
     cdf = [0.36787944, 0.73575888, 0.91969860, 0.98101184, 0.99634015, 0.99940582, 0.99991676, 0.99999003]
-    r = df.select(*by, value, key).withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))))
-    u = keyed_uniform(F.col(key), F.col("round"), seed=seed, salt="bootstrap")
-    weight = F.lit(len(cdf))
-    for k in range(len(cdf) - 1, -1, -1):
-        weight = F.when(u < cdf[k], F.lit(k)).otherwise(weight)
-    per_round = r.withColumn("w", weight).groupBy(*by, "round").agg(
-        (F.sum(F.col("w") * F.col(value)) / F.sum("w")).alias("m")
-    )
+
+    def weight(turn: Column) -> Column:
+        u = F.shiftrightunsigned(F.xxhash64(F.lit(str(seed)), key, turn), 11)
+        count = F.lit(len(cdf))
+        for k, p in reversed(list(enumerate(cdf))):
+            count = F.when(u < int(p * (1 << 53)), F.lit(k)).otherwise(count)
+        return count
+
+    rows = df.select(*by, value, F.transform(F.sequence(F.lit(0), F.lit(rounds - 1)), weight).alias("w"))
+    drawn = lambda i: F.get("w", F.lit(i))
+    sums = rows.groupBy(*by).agg(*[F.try_divide(F.sum(drawn(i) * F.col(value)), F.sum(drawn(i))).alias(f"m{i}") for i in range(rounds)])
+    per_round = sums.select(*by, F.explode(F.array(*[f"m{i}" for i in range(rounds)])).alias("m"))
     ci = per_round.groupBy(*by).agg(
         F.percentile("m", (1 - level) / 2).alias("lo"), F.percentile("m", 1 - (1 - level) / 2).alias("hi")
     )

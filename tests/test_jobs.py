@@ -305,3 +305,22 @@ def test_digit_network_beats_its_quality_bar_on_a_thousand_rows(spark, scratch):
     probs = pred.select("probs").collect()
     assert all(abs(sum(r["probs"]) - 1.0) < 1e-9 for r in probs)
     assert os.path.isdir(os.path.join(scratch, "history")) and os.path.isdir(os.path.join(scratch, "model"))
+
+
+def test_forest_search_prunes_logs_growth_and_does_not_depend_on_threads(spark, sf_mid, scratch, monkeypatch):
+    from sheaf.plans.churn_models import churn_forest_search
+    from sheaf.plans.search_tables import forest_growth
+
+    monkeypatch.setattr(churn_models, "_space_trials", lambda *_: {i: {"total_estimators": 15 + i, "max_depth": 3 - i % 2} for i in range(4)})
+    side, alone = os.path.join(scratch, "side"), os.path.join(scratch, "alone")
+    log = churn_forest_search(spark, sf_mid, n=4, log_dir=side, startup=2, threads=4)
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    assert rows(churn_forest_search(spark, sf_mid, n=4, log_dir=alone, startup=2, threads=1)) == rows(log)
+    history = spark.read.parquet(os.path.join(side, "history"))
+    grown = forest_growth(history, log).toPandas().sort_values(["number", "epoch"])
+    for r in log.collect():
+        own = grown[grown.number == r["number"]]
+        assert list(own.n_estimators)[:-1] == [10 * (i + 1) for i in range(len(own) - 1)]
+        assert own.best_val_ks.iloc[-1] == r["value"] and own.val_accuracy.iloc[-1] == r["val_accuracy"]
+        assert own.train_accuracy.iloc[-1] >= own.val_accuracy.iloc[-1] - 0.1
+    assert log.agg({"value": "max"}).first()[0] > 0.2

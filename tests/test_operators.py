@@ -272,3 +272,13 @@ def test_search_saves_every_five_trials_and_resumes_after_a_stop(spark, scratch)
     log = run_search(spark, "study-a", trials, ok, scratch, save_every=5)
     assert calls == [5, 6, 7]
     assert sorted(r["number"] for r in log.collect()) == list(range(8))
+
+
+def test_below_median_compares_with_completed_trials_at_the_step():
+    from sheaf.operators.search import TrialResult, below_median
+
+    # Made-up curves: pruned trials and those without the step do not count for the median.
+    done = [TrialResult("COMPLETE", 1.0, {"curve": [0.1 * i] * (i + 1)}) for i in range(5)]
+    assert below_median(0.19, 0, done) and not below_median(0.2, 0, done)
+    assert below_median(0.34, 3, done) and not below_median(0.0, 9, done)
+    assert not below_median(0.0, 0, done[:4] + [TrialResult("PRUNED", 1.0, {"curve": [1.0]})])
