@@ -167,11 +167,13 @@ def exact_quantiles(
     col: str,
     qs: Sequence[float],
     target: int = DEFAULT_TARGET,
+    count: str | None = None,
 ) -> DataFrame:
     """Quantiles by linear interpolation between order statistics at q(n-1).
 
     Returns one row per group and q with ``q``, ``value`` and ``n`` (non-null
-    values). NaN and null values are ignored. Values are first reduced to
+    values). NaN and null values are ignored. ``count`` names a column that
+    says how often a row counts. Values are first reduced to
     (value, count) pairs, then ranked with :func:`running_totals`; only the
     rows holding the two order statistics around each position survive.
     """
@@ -179,7 +181,7 @@ def exact_quantiles(
     vals = (
         df.where(F.col(col).isNotNull() & ~F.isnan(F.col(col)))
         .groupBy(*by, col)
-        .agg(F.count(F.lit(1)).alias("__c"))
+        .agg((F.sum(count) if count else F.count(F.lit(1))).alias("__c"))
     )
     cum = running_totals(vals, by, col, ["__c"], target=target)
     start = F.col("cum___c") - F.col("__c")  # 0-based position of the first copy

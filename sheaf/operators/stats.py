@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from sheaf.functions.special import f_test_p, t_test_p
 from sheaf.operators.prefix import DEFAULT_TARGET, exact_quantiles
+from sheaf.session import work_dir
+from sheaf.sources.sinks import write_table
 
 
 def unpivot(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (), name: str = "column",
@@ -160,30 +162,18 @@ def one_way_anova(long: DataFrame, factor: str, level: str, y: str, max_levels:
 
 def box_stats(df: DataFrame, by: Sequence[str], y: str, target: int = DEFAULT_TARGET) -> DataFrame:
     """Quartiles, whiskers at the last points within 1.5 IQR, and the outlier count."""
-    by = list(by)
-    x = df.where(F.col(y).isNotNull() & ~F.isnan(F.col(y)))
-    q = exact_quantiles(x, by, y, [0.25, 0.5, 0.75], target=target)
-    qw = q.groupBy(*by).agg(
-        F.max("n").alias("n"),
-        F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
-        F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("median"),
-        F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q3"),
-    )
-    qw = qw.withColumn("iqr", F.col("q3") - F.col("q1"))
-    j = x.join(qw, by)
-    lo_fence = F.col("q1") - 1.5 * F.col("iqr")
-    hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    agg = j.groupBy(*by).agg(
-        F.min(F.when(F.col(y) >= lo_fence, F.col(y))).alias("lower_whisker"),
-        F.max(F.when(F.col(y) <= hi_fence, F.col(y))).alias("upper_whisker"),
-    )
-    out = qw.join(agg, by)
-    outliers = x.join(out.select(*by, "lower_whisker", "upper_whisker"), by).groupBy(*by).agg(
-        F.count(F.when((F.col(y) < F.col("lower_whisker")) | (F.col(y) > F.col("upper_whisker")), 1)).alias("outliers")
-    )
-    return out.join(outliers, by).select(
-        *by, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3", "lower_whisker", "upper_whisker",
-        F.col("outliers").cast("bigint").alias("outliers"),
+    by, usable = list(by), F.col(y).isNotNull() & ~F.isnan(F.col(y))
+    # the table is read once; all that follows needs only how often each value occurs
+    x = write_table(df.where(usable).groupBy(*by, y).agg(F.count(F.lit(1)).alias("times")), work_dir(df.sparkSession, "box-values"))
+    q = exact_quantiles(x, by, y, [0.25, 0.5, 0.75], target=target, count="times")
+    quartile = lambda at: F.max(F.when(F.col("q") == at, F.col("value")))
+    qw = q.groupBy(*by).agg(F.max("n").cast("bigint").alias("n"), quartile(0.25).alias("q1"), quartile(0.5).alias("median"), quartile(0.75).alias("q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    inside = (F.col(y) >= F.col("q1") - reach) & (F.col(y) <= F.col("q3") + reach)
+    return x.join(qw, by).groupBy(*by, "n", "q1", "median", "q3").agg(
+        F.min(F.when(inside, F.col(y))).alias("lower_whisker"),
+        F.max(F.when(inside, F.col(y))).alias("upper_whisker"),
+        F.sum(F.when(inside, 0).otherwise(F.col("times"))).cast("bigint").alias("outliers"),
     )
 
 

@@ -10,10 +10,12 @@ every transform is a projection or a keyed aggregation over the table.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import add
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.functions.arrays import sigmoid
@@ -126,25 +128,23 @@ def attribution_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     (indicators to their field) and normalised to 1 per row, and the overall
     shares (customer_id null) normalise the sums over all rows.
     """
-    fspec, train, val = scaled_split(spark, data_dir)
+    fspec, rows = feature_rows(spark, data_dir)
+    scaler = ArrayScaler.fit(fixed_fold_split(rows)[0])
+    rows = rows.withColumn("features", scaler.column())
     lr = LogisticRegression(featuresCol="__x", labelCol="label", regParam=0.01, maxIter=200)
-    model = lr.fit(train.withColumn("__x", array_to_vector("features")))
-    coef = F.array(*[F.lit(float(c)) for c in model.coefficients.toArray()])
-    names = fspec.names
-    mapping = spark.createDataFrame([(i, n, source_field(n)) for i, n in enumerate(names)],
-                                    "dim int, dimension string, feature string")
-    rows = val.select("customer_id", F.posexplode(F.zip_with("features", coef, lambda x, c: F.abs(x * c))).alias("dim", "a"))
-    # The dimension list is the model's feature list: small and bounded.
-    per = rows.join(F.broadcast(mapping), "dim").groupBy("customer_id", "feature").agg(F.sum("a").alias("a"))
-    tot = per.groupBy("customer_id").agg(F.sum("a").alias("t"))
-    row_share = per.join(tot, "customer_id").select(
-        "customer_id", "feature", F.when(F.col("t") > 0, F.col("a") / F.col("t")).otherwise(0.0).alias("share")
-    )
-    # One row per source field: the grand total is a window over that short list.
-    overall = per.groupBy("feature").agg(F.sum("a").alias("a")).withColumn("t", F.sum("a").over(Window.partitionBy()))
-    overall = overall.select(F.lit(None).cast("string").alias("customer_id"), "feature",
-                             F.when(F.col("t") > 0, F.col("a") / F.col("t")).otherwise(0.0).alias("share"))
-    return row_share.unionByName(overall)
+    model = lr.fit(fixed_fold_split(rows)[0].withColumn("__x", array_to_vector("features")))
+    parts: dict[str, list] = {}
+    for i, (name, c) in enumerate(zip(fspec.names, model.coefficients.toArray(), strict=True)):
+        parts.setdefault(source_field(name), []).append(F.abs(F.get("features", F.lit(i)) * float(c)))
+    per = rows.select("customer_id", *[reduce(add, p).alias(field) for field, p in parts.items()])
+    overall = per.agg(*[F.sum(field).alias(field) for field in parts]).select(F.lit(None).cast("string").alias("customer_id"), *parts)
+
+    def shares(table: DataFrame) -> DataFrame:
+        total = reduce(add, map(F.col, parts))
+        entries = [F.struct(F.lit(field).alias("feature"), F.when(total > 0, F.col(field) / total).otherwise(0.0).alias("share")) for field in parts]
+        return table.select("customer_id", F.explode(F.array(*entries)).alias("e")).select("customer_id", "e.*")
+
+    return shares(per).unionByName(shares(overall))
 
 
 # ---- one model per target ------------------------------------------------------

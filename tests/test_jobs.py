@@ -185,6 +185,7 @@ def test_attribution_shares_sum_to_one(spark, sf_small):
     rows = churn_features.attribution_rollup(spark, sf_small).toPandas()
     sums = rows.groupby(rows.customer_id.fillna("<all>")).share.sum()
     assert np.allclose(sums.to_numpy(), 1.0)
+    assert len(sums) == churn_models.clean_table(spark, sf_small).count() + 1
 
 
 def test_spline_knots_are_sorted_and_padded(spark, sf_small):
@@ -324,3 +325,13 @@ def test_forest_search_prunes_logs_growth_and_does_not_depend_on_threads(spark,
         assert own.best_val_ks.iloc[-1] == r["value"] and own.val_accuracy.iloc[-1] == r["val_accuracy"]
         assert own.train_accuracy.iloc[-1] >= own.val_accuracy.iloc[-1] - 0.1
     assert log.agg({"value": "max"}).first()[0] > 0.2
+
+
+def test_folds_are_scored_by_models_of_the_other_folds(spark):
+    from sheaf.operators import models as ML
+
+    _, rows = churn_models.stratified_rows(spark, os.path.join(data_root(), "sf0.1"))
+    scored = churn_models.out_of_fold(rows, lambda: ML.boosting({"n_estimators": 5, "max_depth": 3}))
+    assert scored.count() == rows.count() == scored.select("customer_id").distinct().count()
+    per_fold = churn_models.evaluation(scored, ["fold"]).toPandas()
+    assert len(per_fold) == 5 and per_fold.auc.mean() > 0.7 and per_fold.auc.between(0, 1).all()
