@@ -10,10 +10,12 @@ Where many lines share a segment, as the copies of a form do, they are split
 again into more parts. Then all but ``threshold`` of the parts must stand
 unchanged, so only lines that differ in the same few places still meet.
 
-Longer lines may differ in one character of ``CHARS_PER_EDIT``. Such edits
-leave two fifths of a line's short passages whole, so each line keeps a few of
-its passages, chosen by their hashes alone, and two near lines keep one in
-common but for odds of ``exp(-SHARED)`` at worst.
+Lines of ``WORDS_PER_EDIT`` words or more are compared word by word, and may
+differ in one word for each ``WORDS_PER_EDIT``. Their threshold + 1 segments
+are ``SEGMENT`` words each, half of them counted from the start of the line and
+half from its end. Of two near lines, one half holds fewer edits than segments.
+Going inwards from that end, some segment n stands unchanged behind at most n
+edits, so a line looks for it within n words of its own place only.
 """
 
 from __future__ import annotations
@@ -21,20 +23,21 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.session import work_dir
 from sheaf.sources.sinks import write_table
 from sheaf.sources.tables import read_table
 
-#: Edits allowed in any line; longer lines may have one for each CHARS_PER_EDIT characters.
+#: Characters that may differ in lines of fewer than WORDS_PER_EDIT words.
 THRESHOLD = 1
-CHARS_PER_EDIT = 20
 MIN_CHARS = 20
-#: Characters of a passage, and how many chosen passages two near lines have in common on average, at least.
-PASSAGE = 12
-SHARED = 12
+#: Longer lines may differ in one word for each WORDS_PER_EDIT, and in MOST_EDITS at most: their band of the edit table fits 64 bits.
+WORDS_PER_EDIT = 20
+MOST_EDITS = 30
+#: Words of a segment of these lines: half of WORDS_PER_EDIT, so that threshold + 1 segments fit any of them.
+SEGMENT = WORDS_PER_EDIT // 2
 #: Lines whose hashes may be broadcast: 16 bytes each.
 BROADCAST_LINES = 1_000_000
 #: Lines that may share a segment before they are split into more parts.
@@ -76,47 +79,53 @@ def _looked_up(line: Column, parts: int, threshold: int) -> Column:
     return F.array_distinct(F.concat(*[_kept(line, parts, s, sum(s)) for s in steps]))
 
 
-def within_edits(a: Column, b: Column, threshold: int) -> Column:
-    """Whether two texts longer than ``threshold`` characters are at most that many edits apart.
+def within_edits(a: Column, b: Column, threshold: Column | int) -> Column:
+    """Whether two arrays, each longer than ``threshold`` (1 to ``MOST_EDITS``), are at most that many edits apart.
 
     A column of the edit table is the differences between its neighbouring
     cells, one bit per cell of a band of 2 * threshold + 1 around the diagonal.
     """
-    letters = F.array(F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b")))
-    # a lambda over one element holds the split texts as values, so they are not split again for every character
-    return F.transform(letters, lambda pair: _within_edits(pair["a"], pair["b"], threshold))[0]
+    limit = F.lit(threshold) if isinstance(threshold, int) else threshold
+    items = F.array(F.struct(a.alias("a"), b.alias("b"), limit.cast("int").alias("t")))
+    # a lambda over one element holds the arrays as values, so they are not computed again for every item
+    return F.transform(items, lambda pair: _within_edits(pair["a"], pair["b"], threshold if isinstance(threshold, int) else pair["t"]))[0]
 
 
-def _within_edits(a: Column, b: Column, threshold: int) -> Column:
-    width = 2 * threshold + 1
-    band, corner = (1 << width) - 1, 1 << (width - 1)
+def _within_edits(a: Column, b: Column, threshold: Column | int) -> Column:
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    bit = lambda place: F.call_function("shiftleft", one, F.lit(place) if isinstance(place, int) else place)
+    corner = bit(threshold * 2)
+    band = corner - one + corner
+
+    def equal(at: Column) -> Column:
+        letter = F.get(b, at)
+        here = lambda k: F.when(F.get(a, at + (k - threshold)) == letter, bit(k)).otherwise(none)
+        if isinstance(threshold, int):
+            return reduce(Column.bitwiseOR, [here(k) for k in range(2 * threshold + 1)])
+        return F.aggregate(F.sequence(F.lit(0), threshold * 2), none, lambda bits, k: bits.bitwiseOR(here(k)))
 
     def column(state: Column, at: Column) -> Column:
-        up, down, letter = state["up"], state["down"], F.get(b, at)
-        same = none
-        for k in range(width):
-            same = same.bitwiseOR(F.when(F.get(a, at + (k - threshold)) == letter, F.lit(1 << k).cast("long")).otherwise(none))
-        return F.struct(up.alias("up"), down.alias("down"), state["edge"].alias("edge"), state["edits"].alias("edits"),
-                        (same.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(same).bitwiseOR(down).bitwiseAND(F.lit(band)).alias("diagonal"), at.alias("at"))
+        return F.struct(state["up"].alias("up"), state["down"].alias("down"), state["edge"].alias("edge"), state["edits"].alias("edits"), equal(at).alias("same"), at.alias("at"))
 
     def advance(s: Column) -> Column:
-        diagonal, up, down = s["diagonal"], s["up"], s["down"]
-        right_up = down.bitwiseOR(F.bitwise_not(diagonal.bitwiseOR(up)).bitwiseAND(F.lit(band)))
+        same, up, down = s["same"], s["up"], s["down"]
+        diagonal = (same.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(same).bitwiseOR(down).bitwiseAND(band)
+        right_up = down.bitwiseOR(F.bitwise_not(diagonal.bitwiseOR(up)).bitwiseAND(band))
         right_down = diagonal.bitwiseAND(up)
         moved = F.shiftright(diagonal, 1)
         on_band = s["at"] < F.size(a) - threshold
         sign = lambda bits: (bits.bitwiseAND(s["edge"]) != 0).cast("int")
-        edits = F.when(on_band, (diagonal.bitwiseAND(F.lit(corner)) == 0).cast("int")).otherwise(sign(right_up) - sign(right_down))
+        edits = F.when(on_band, (diagonal.bitwiseAND(corner) == 0).cast("int")).otherwise(sign(right_up) - sign(right_down))
         return F.struct(
-            right_down.bitwiseOR(F.bitwise_not(moved.bitwiseOR(right_up)).bitwiseAND(F.lit(band))).alias("up"),
+            right_down.bitwiseOR(F.bitwise_not(moved.bitwiseOR(right_up)).bitwiseAND(band)).alias("up"),
             moved.bitwiseAND(right_up).alias("down"),
             F.when(on_band, s["edge"]).otherwise(F.shiftright(s["edge"], 1)).alias("edge"),
             (s["edits"] + edits).alias("edits"),
         )
 
-    start = F.struct((one * (band & ~((1 << threshold) - 1))).alias("up"), none.alias("down"), (one * (corner >> 1)).alias("edge"), F.lit(threshold).alias("edits"))
-    # the inner fold over one element computes the column's diagonal bits once for all that use them
+    limit = F.lit(threshold) if isinstance(threshold, int) else threshold
+    start = F.struct((band - bit(threshold) + one).alias("up"), none.alias("down"), bit(threshold * 2 - 1).alias("edge"), limit.alias("edits"))
+    # the inner fold over one element computes the column's equal cells once for all that use them
     final = F.aggregate(F.sequence(F.lit(0), F.size(b) - 1), start, lambda s, at: F.aggregate(F.array(column(s, at)), s, lambda _, c: advance(c)))
     return (F.abs(F.size(a) - F.size(b)) <= threshold) & (final["edits"] <= threshold)
 
@@ -137,6 +146,10 @@ def could_be_near(a: Column, b: Column, threshold: int) -> Column:
     return kept >= parts - threshold
 
 
+def _n_words(line: Column) -> Column:
+    return F.char_length(line) - F.char_length(F.replace(line, F.lit(" "))) + 1
+
+
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """One row per line that takes part: where it stands and two hashes of it."""
     exploded = docs.select("doc", "body", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
@@ -179,7 +192,7 @@ def meeting_lines(lines: DataFrame, threshold: int, folder: str, crowd: int = CR
 
 
 def near_lines(lines: DataFrame, threshold: int, crowd: int = CROWD) -> DataFrame:
-    """(h1, h2) of the distinct lines that have an earlier one within ``threshold`` edits."""
+    """(h1, h2) of the distinct lines that have an earlier one within ``threshold`` edits; one of the two has under ``WORDS_PER_EDIT`` words."""
     folder = work_dir(lines.sparkSession, "lines")
     pairs = meeting_lines(lines, threshold, folder, crowd)
     wanted = write_table(pairs.select("h1", "h2").union(pairs.select("g1", "g2")).distinct(), f"{folder}/wanted")
@@ -187,74 +200,76 @@ def near_lines(lines: DataFrame, threshold: int, crowd: int = CROWD) -> DataFram
     texts = write_table(texts, f"{folder}/texts")
     other = texts.select(F.col("h1").alias("g1"), F.col("h2").alias("g2"), F.col("one").alias("other"))
     both = pairs.join(texts, ["h1", "h2"]).join(other, ["g1", "g2"])
-    near = both.where(could_be_near(F.col("one.line"), F.col("other.line"), threshold)).where(within_edits(F.col("one.line"), F.col("other.line"), threshold))
+    one, other = F.col("one.line"), F.col("other.line")
+    near = both.where(F.least(_n_words(one), _n_words(other)) < WORDS_PER_EDIT).where(could_be_near(one, other, threshold))
+    near = near.where(within_edits(F.split(one, ""), F.split(other, ""), threshold))
     mine, theirs = (F.struct(*[F.col(f"{side}.{c}") for c in ("doc", "body", "pos")]) for side in ("one", "other"))
     later = F.when(mine > theirs, F.struct("h1", "h2")).otherwise(F.struct(F.col("g1").alias("h1"), F.col("g2").alias("h2")))
     return near.select(later.alias("later")).select("later.h1", "later.h2").distinct()
 
 
-def _passages(lines: DataFrame) -> DataFrame:
-    """Chosen passages of each line: passage (hash), doc, h1, length, and at (where it stands, null if more than once).
+def _word_edits(words: Column) -> Column:
+    """Edits allowed in a line of so many words."""
+    return F.least(F.floor(words / WORDS_PER_EDIT), F.lit(MOST_EDITS)).cast("int")
 
-    A passage is chosen by its hash, in proportion to how often the line has
-    it. The share falls with the length: a line of n characters has at least
-    0.38 n - 11 passages in common with a near one that is shorter.
-    """
-    every = F.sort_array(F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{{PASSAGE}}}))"), F.lit(1)))
-    kept = 1 - PASSAGE / CHARS_PER_EDIT
-    common = F.char_length("line") * (kept * CHARS_PER_EDIT / (CHARS_PER_EDIT + 1)) - (PASSAGE - 1)
-    share = F.when(common > SHARED, SHARED / common).otherwise(1.0)
-    drawn = lambda text: F.shiftrightunsigned(F.xxhash64(text), 11) / float(1 << 53)
-    often = lambda held: F.filter(held["every"], lambda text, n: F.get(held["every"], n + (drawn(text) / held["share"]).cast("int")) == text)
-    # a lambda over one element holds both as values, so they are not computed again for every passage
-    chosen = F.transform(F.array(F.struct(every.alias("every"), share.alias("share"))), often)[0]
-    chosen = lines.select("doc", "h1", "line", F.explode(F.array_distinct(chosen)).alias("text"))
-    at = F.instr("line", F.col("text"))
-    once = F.call_function("locate", F.col("text"), F.col("line"), at + 1) == 0
-    return chosen.select(F.xxhash64("text").alias("passage"), "doc", "h1", F.char_length("line").alias("length"), F.when(once, at).alias("at"))
 
+def _hashed_words(line: Column) -> Column:
+    return F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
+
+
+def _segments(words: Column) -> Column:
+    """What a line looks up: hash (of SEGMENT words and the end that they are counted from), and own (whether it is a segment of this line)."""
+    edits = _word_edits(F.size(words))
+
+    def from_end(end: int, last: Column) -> Column:
+        places = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), last), lambda n: F.sequence(n * (SEGMENT - 1), n * (SEGMENT + 1)))))
+        start = (lambda place: F.size(words) - SEGMENT - place + 1) if end else (lambda place: place + 1)
+        return F.transform(places, lambda place: F.struct(F.xxhash64(F.lit(end), F.slice(words, start(place), SEGMENT)).alias("segment"), (place % SEGMENT == 0).alias("own")))
 
-def _edits(a: Column, b: Column, threshold: int) -> Column:
-    """Edits allowed between lines of these lengths."""
-    return F.greatest(F.lit(threshold), F.floor(F.least(a, b) / CHARS_PER_EDIT).cast("int"))
+    return F.concat(from_end(0, F.floor((edits - 1) / 2).cast("int")), from_end(1, F.floor(edits / 2).cast("int")))
 
 
-def _could_meet(a: str, b: str, threshold: int) -> Column:
-    """Whether two different lines with a passage in common have it at about the same place and are about as long."""
-    edits = _edits(F.col(f"{a}.length"), F.col(f"{b}.length"), threshold)
-    moved = F.coalesce(F.abs(F.col(f"{a}.at") - F.col(f"{b}.at")), F.lit(0))
-    return (F.col(f"{a}.h1") != F.col(f"{b}.h1")) & (F.abs(F.col(f"{a}.length") - F.col(f"{b}.length")) <= edits) & (moved <= edits)
+def _could_meet(a: str, b: str) -> Column:
+    """Whether two different lines are about as long."""
+    mine, theirs = F.col(f"{a}.words"), F.col(f"{b}.words")
+    return (F.col(f"{a}.h1") != F.col(f"{b}.h1")) & (F.abs(mine - theirs) <= _word_edits(F.least(mine, theirs)))
 
 
-def _later_lines(lines: DataFrame, pairs: DataFrame, threshold: int, folder: str) -> DataFrame:
+def _later_lines(lines: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
     """(h1, h2) of the later line of each of the ``pairs`` (h1, g1) that is near."""
     pairs = write_table(pairs.select(F.least("h1", "g1").alias("h1"), F.greatest("h1", "g1").alias("g1")).distinct(), f"{folder}/pairs")
     wanted = write_table(pairs.select("h1").union(pairs.select("g1")).distinct(), f"{folder}/wanted")
-    texts = _with_texts(lines, wanted).groupBy("h1", "h2").agg(F.min(F.struct("doc", "body", "pos", "h1", "h2", "line")).alias("one"))
-    texts = write_table(texts.select("h1", "one"), f"{folder}/texts")
+    texts = _with_texts(lines, wanted).select("h1", F.struct("doc", "body", "pos", "h1", "h2", _hashed_words(F.col("line")).alias("words")).alias("one"))
+    texts = write_table(texts.groupBy("h1").agg(F.min("one").alias("one")), f"{folder}/texts")
     both = pairs.join(texts, "h1").join(texts.select(F.col("h1").alias("g1"), F.col("one").alias("other")), "g1")
-    edits = _edits(F.char_length("one.line"), F.char_length("other.line"), threshold)
-    near = both.where(F.call_function("levenshtein", F.col("one.line"), F.col("other.line"), edits) >= 0)
+    one, other = F.col("one.words"), F.col("other.words")
+    edits = _word_edits(F.least(F.size(one), F.size(other)))
+    alike = (F.size(F.array_except(one, other)) <= edits) & (F.size(F.array_except(other, one)) <= edits)
+    near = both.where(alike).where(within_edits(one, other, edits))
     return write_table(near.select(F.greatest("one", "other").alias("later")).select("later.h1", "later.h2").distinct(), f"{folder}/later")
 
 
-def near_long_lines(lines: DataFrame, threshold: int) -> DataFrame:
-    """(h1, h2) of the distinct lines that have an earlier one within one edit for each ``CHARS_PER_EDIT`` characters.
+def near_long_lines(lines: DataFrame) -> DataFrame:
+    """(h1, h2) of the distinct lines that have an earlier one within one word edit for each ``WORDS_PER_EDIT`` words.
 
-    All lines with a passage are first held against the earliest of them,
+    All lines with a segment are first held against the earliest of them,
     which settles most copies of a form; only the others are held against all.
     """
     folder = work_dir(lines.sparkSession, "long-lines")
-    alike = Window.partitionBy("passage")
-    one = F.struct("doc", "h1", "length", "at")
-    met = _passages(lines).select("passage", one.alias("one"), F.min(one).over(alike).alias("first"), F.max("h1").over(alike).alias("high"), F.min("h1").over(alike).alias("low"))
-    met = write_table(met.where(F.col("high") != F.col("low")).select("passage", "one", "first"), f"{folder}/met")
-    pairs = met.where(_could_meet("one", "first", threshold)).select("one.h1", F.col("first.h1").alias("g1"))
-    settled = _later_lines(lines, pairs, threshold, f"{folder}/first")
-    left = met.select("passage", "one", "one.h1").join(settled, "h1", "left_anti").select("passage", "one")
-    earlier = met.select("passage", F.col("one").alias("other"))
-    pairs = left.join(earlier, "passage").where((F.col("other.doc") <= F.col("one.doc")) & _could_meet("one", "other", threshold))
-    return settled.union(_later_lines(lines, pairs.select("one.h1", F.col("other.h1").alias("g1")), threshold, f"{folder}/all"))
+    # a lambda over one element holds the words as a value, so they are not computed again for every segment
+    looked_up = F.transform(F.array(_hashed_words(F.col("line"))), lambda words: F.struct(F.size(words).alias("words"), _segments(words).alias("segments")))[0]
+    index = lines.select("doc", "h1", looked_up.alias("found")).groupBy("h1").agg(F.min("doc").alias("doc"), F.first("found").alias("found"))
+    index = write_table(index, f"{folder}/index")
+    rows = index.select(F.struct("doc", "h1", "found.words").alias("one"), F.inline("found.segments"))
+    shared = rows.groupBy("segment").agg(F.count("*").alias("n"), F.max("own").alias("own")).where("n > 1 and own").select("segment")
+    met = write_table(_with_texts(rows, write_table(shared, f"{folder}/shared")), f"{folder}/met")
+    first = met.groupBy("segment").agg(F.min("one").alias("first"))
+    pairs = met.join(first, "segment").where(_could_meet("one", "first")).select("one.h1", F.col("first.h1").alias("g1"))
+    settled = _later_lines(lines, pairs, f"{folder}/first")
+    left = met.select("segment", "one", "own", "one.h1").join(settled, "h1", "left_anti").drop("h1")
+    earlier = met.select("segment", F.col("one").alias("other"), F.col("own").alias("other_own"))
+    pairs = left.join(earlier, "segment").where((F.col("own") | F.col("other_own")) & (F.col("other.doc") <= F.col("one.doc")) & _could_meet("one", "other"))
+    return settled.union(_later_lines(lines, pairs.select("one.h1", F.col("other.h1").alias("g1")), f"{folder}/all"))
 
 
 def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD, min_chars: int = MIN_CHARS, crowd: int = CROWD) -> DataFrame:
@@ -263,8 +278,8 @@ def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD, min_chars: int =
     ``docs`` has doc (id, never null), body (hash of the text) and text.
     """
     lines = _lines(docs, min_chars)
-    length, long = F.char_length("line"), (threshold + 1) * CHARS_PER_EDIT
-    near = near_lines(lines.where(length < long + threshold), threshold, crowd).union(near_long_lines(lines.where(length >= long), threshold))
+    words = _n_words(F.col("line"))
+    near = near_lines(lines.where(words < WORDS_PER_EDIT + threshold), threshold, crowd).union(near_long_lines(lines.where(words >= WORDS_PER_EDIT)))
     near = near.distinct().withColumn("near", F.lit(True))
     places = lines.select("h1", "h2", "doc", "body", "pos")
     kept = places.groupBy("h1", "h2").agg(F.min(F.struct("doc", "body", "pos")).alias("first"))
@@ -276,8 +291,9 @@ def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD, min_chars: int =
 def drop_repeated_lines(docs: DataFrame, threshold: int = THRESHOLD, min_chars: int = MIN_CHARS, crowd: int = CROWD) -> DataFrame:
     """Documents without the lines that an earlier line of the corpus nearly has.
 
-    Nearly means within ``threshold`` edits (1 at least), or one for each
-    ``CHARS_PER_EDIT`` characters of the shorter line if that is more.
+    Nearly means within one inserted, deleted or replaced word for each
+    ``WORDS_PER_EDIT`` words of the shorter line, ``MOST_EDITS`` at most. If that line
+    has fewer words, it means within ``threshold`` characters (1 at least).
     Earlier means a smaller doc_id, then a higher place in the text. Lines
     under ``min_chars`` characters stay, as do all documents, null texts and
     other columns; a text whose every line is a repeat becomes empty. Rows that

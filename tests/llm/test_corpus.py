@@ -99,17 +99,32 @@ def test_lines_equal_all_pairs(spark, threshold, crowd):
     assert sorted((tuple(r) for r in found.collect()), key=str) == sorted(expected, key=str)
 
 
-def test_long_lines_may_differ_in_a_twentieth(spark):
+def edited_words(rnd, words, edits):
+    words = list(words)
+    for _ in range(edits):
+        at = rnd.randrange(len(words))
+        words[at : at + 1] = rnd.choice([[], ["new"], [str(rnd.random())], [words[at], "more"]])
+    return words
+
+
+def test_long_lines_may_differ_in_a_twentieth_of_their_words(spark):
     rnd = random.Random(6)
-    bases = ["".join(rnd.choice("abcdefgh ") for _ in range(n)) for n in (39, 40, 41, 60, 90, 150, 260, 400)] + ["-" * 200, "to and fro, " * 20]
+    bases = [[rnd.choice("abcdefgh") * rnd.randint(1, 5) for _ in range(n)] for n in (15, 18, 19, 20, 21, 39, 40, 41, 60, 99, 150, 260, 700)] + [["to", "and", "fro,"] * 20]
     docs = []
-    for i in range(60):
+    for i in range(15 * len(bases)):
         base = bases[i % len(bases)]
-        docs.append((i, edited(rnd, base, rnd.choice([1, len(base) // 40, len(base) // 20, len(base) // 15]))))
-    allowed = lambda a, b: max(1, min(len(a), len(b)) // 20)
-    least = {i: min((distance(a, b) for _, b in docs[:i] if abs(len(a) - len(b)) <= allowed(a, b) and distance(a, b) <= allowed(a, b)), default=None) for i, a in docs}
-    gone = {i for i, edits in least.items() if edits is not None}
-    assert any(least[i] > 1 for i in gone)
+        line = " ".join(edited_words(rnd, base, rnd.choice([1, len(base) // 40, len(base) // 20, len(base) // 15])))
+        docs.append((i, edited(rnd, line, 1) if len(base) <= 21 else line))
+
+    def near(a, b):
+        x, y = a.split(" "), b.split(" ")
+        allowed = min(len(x), len(y)) // 20
+        if not allowed:
+            return abs(len(a) - len(b)) <= 1 and distance(a, b) <= 1
+        return abs(len(x) - len(y)) <= min(allowed, 30) and distance(x, y) <= min(allowed, 30)
+
+    gone = {i for i, a in docs if any(near(a, b) for j, b in docs[:i] if (i - j) % len(bases) == 0 or len(a) < 100)}
+    assert 0.2 < len(gone) / len(docs) < 0.95
     found = drop_repeated_lines(spark.createDataFrame(docs, DOCS)).collect()
     assert {r["doc_id"] for r in found if not r["text"]} == gone
 
@@ -117,8 +132,11 @@ def test_long_lines_may_differ_in_a_twentieth(spark):
 def test_bit_parallel_distance_equals_the_table(spark):
     rnd = random.Random(2)
     pairs = [(a, edited(rnd, a, rnd.randint(0, 4))) for a in ("".join(rnd.choice("abé") for _ in range(rnd.randint(8, 20))) for _ in range(500))]
-    rows = spark.createDataFrame(pairs, "a string, b string").withColumn("near", within_edits(F.col("a"), F.col("b"), 2)).collect()
+    rows = spark.createDataFrame(pairs, "a string, b string").withColumns(
+        {"near": within_edits(F.split("a", ""), F.split("b", ""), 2), "each": within_edits(F.split("a", ""), F.split("b", ""), 1 + F.length("a") % 4)}
+    ).collect()
     assert all(r["near"] == (distance(r["a"], r["b"]) <= 2) for r in rows)
+    assert all(r["each"] == (distance(r["a"], r["b"]) <= 1 + len(r["a"]) % 4) for r in rows)
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 60])
