@@ -42,6 +42,8 @@ SEGMENT = WORDS_PER_EDIT // 2
 BROADCAST_LINES = 1_000_000
 #: Lines that may share a segment before they are split into more parts.
 CROWD = 64
+#: Pairs of longer lines that one task compares.
+TASK_PAIRS = 1000
 _NO_ID = -(1 << 63)
 
 
@@ -104,12 +106,13 @@ def _within_edits(a: Column, b: Column, threshold: Column | int) -> Column:
             return reduce(Column.bitwiseOR, [here(k) for k in range(2 * threshold + 1)])
         return F.aggregate(F.sequence(F.lit(0), threshold * 2), none, lambda bits, k: bits.bitwiseOR(here(k)))
 
-    def column(state: Column, at: Column) -> Column:
-        return F.struct(state["up"].alias("up"), state["down"].alias("down"), state["edge"].alias("edge"), state["edits"].alias("edits"), equal(at).alias("same"), at.alias("at"))
+    def column(state: Column, same: Column, at: Column) -> Column:
+        up, down = state["up"], state["down"]
+        return F.struct(up.alias("up"), down.alias("down"), state["edge"].alias("edge"), state["edits"].alias("edits"), at.alias("at"),
+                        (same.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(same).bitwiseOR(down).bitwiseAND(band).alias("diagonal"))
 
     def advance(s: Column) -> Column:
-        same, up, down = s["same"], s["up"], s["down"]
-        diagonal = (same.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(same).bitwiseOR(down).bitwiseAND(band)
+        diagonal, up, down = s["diagonal"], s["up"], s["down"]
         right_up = down.bitwiseOR(F.bitwise_not(diagonal.bitwiseOR(up)).bitwiseAND(band))
         right_down = diagonal.bitwiseAND(up)
         moved = F.shiftright(diagonal, 1)
@@ -125,8 +128,9 @@ def _within_edits(a: Column, b: Column, threshold: Column | int) -> Column:
 
     limit = F.lit(threshold) if isinstance(threshold, int) else threshold
     start = F.struct((band - bit(threshold) + one).alias("up"), none.alias("down"), bit(threshold * 2 - 1).alias("edge"), limit.alias("edits"))
-    # the inner fold over one element computes the column's equal cells once for all that use them
-    final = F.aggregate(F.sequence(F.lit(0), F.size(b) - 1), start, lambda s, at: F.aggregate(F.array(column(s, at)), s, lambda _, c: advance(c)))
+    # the inner folds over one element compute the column's equal cells and diagonal bits once for all that use them
+    step = lambda s, at: F.aggregate(F.transform(F.array(equal(at)), lambda same: column(s, same, at)), s, lambda _, c: advance(c))
+    final = F.aggregate(F.sequence(F.lit(0), F.size(b) - 1), start, step)
     return (F.abs(F.size(a) - F.size(b)) <= threshold) & (final["edits"] <= threshold)
 
 
@@ -218,34 +222,43 @@ def _hashed_words(line: Column) -> Column:
 
 
 def _segments(words: Column) -> Column:
-    """What a line looks up: hash (of SEGMENT words and the end that they are counted from), and own (whether it is a segment of this line)."""
+    """What a line looks up: hashes of SEGMENT words and the end that they are counted from. The last bit is set for the line's own segments."""
     edits = _word_edits(F.size(words))
 
     def from_end(end: int, last: Column) -> Column:
         places = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), last), lambda n: F.sequence(n * (SEGMENT - 1), n * (SEGMENT + 1)))))
         start = (lambda place: F.size(words) - SEGMENT - place + 1) if end else (lambda place: place + 1)
-        return F.transform(places, lambda place: F.struct(F.xxhash64(F.lit(end), F.slice(words, start(place), SEGMENT)).alias("segment"), (place % SEGMENT == 0).alias("own")))
+        hashed = lambda place: F.xxhash64(F.lit(end), F.slice(words, start(place), SEGMENT)).bitwiseAND(F.lit(-2))
+        return F.transform(places, lambda place: hashed(place) + (place % SEGMENT == 0).cast("int"))
 
-    return F.concat(from_end(0, F.floor((edits - 1) / 2).cast("int")), from_end(1, F.floor(edits / 2).cast("int")))
+    return F.array_distinct(F.concat(from_end(0, F.floor((edits - 1) / 2).cast("int")), from_end(1, F.floor(edits / 2).cast("int"))))
 
 
-def _could_meet(a: str, b: str) -> Column:
-    """Whether two different lines are about as long."""
+def _parities(words: Column) -> list[Column]:
+    """Whether each of 256 groups of words occurs an odd number of times, as bits of four columns. One edit changes two bits at most."""
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
+    part = lambda word: F.shiftright(word, 6).bitwiseAND(F.lit(3))
+    odd = lambda n: F.aggregate(F.filter(words, lambda word: part(word) == n), F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
+    return [odd(n).alias(f"odd{n}") for n in range(4)]
+
+
+def _could_be_near(a: str, b: str) -> Column:
+    """Whether two different lines are about as long and have about the same words. Near lines always pass."""
     mine, theirs = F.col(f"{a}.words"), F.col(f"{b}.words")
-    return (F.col(f"{a}.h1") != F.col(f"{b}.h1")) & (F.abs(mine - theirs) <= _word_edits(F.least(mine, theirs)))
+    edits = _word_edits(F.least(mine, theirs))
+    changed = sum(F.bit_count(F.col(f"{a}.odd{n}").bitwiseXOR(F.col(f"{b}.odd{n}"))) for n in range(4))
+    return (F.col(f"{a}.h1") != F.col(f"{b}.h1")) & (F.abs(mine - theirs) <= edits) & (changed <= edits * 2)
 
 
-def _later_lines(lines: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
+def _later_lines(texts: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
     """(h1, h2) of the later line of each of the ``pairs`` (h1, g1) that is near."""
     pairs = write_table(pairs.select(F.least("h1", "g1").alias("h1"), F.greatest("h1", "g1").alias("g1")).distinct(), f"{folder}/pairs")
-    wanted = write_table(pairs.select("h1").union(pairs.select("g1")).distinct(), f"{folder}/wanted")
-    texts = _with_texts(lines, wanted).select("h1", F.struct("doc", "body", "pos", "h1", "h2", _hashed_words(F.col("line")).alias("words")).alias("one"))
-    texts = write_table(texts.groupBy("h1").agg(F.min("one").alias("one")), f"{folder}/texts")
-    both = pairs.join(texts, "h1").join(texts.select(F.col("h1").alias("g1"), F.col("one").alias("other")), "g1")
+    both = pairs.join(texts.select("h1", F.col("line").alias("one")), "h1").join(texts.select(F.col("h1").alias("g1"), F.col("line").alias("other")), "g1")
     one, other = F.col("one.words"), F.col("other.words")
     edits = _word_edits(F.least(F.size(one), F.size(other)))
     alike = (F.size(F.array_except(one, other)) <= edits) & (F.size(F.array_except(other, one)) <= edits)
-    near = both.where(alike).where(within_edits(one, other, edits))
+    # comparing takes long for few bytes, so partitions follow the number of pairs
+    near = both.where(alike).repartition(pairs.count() // TASK_PAIRS + 1).where(within_edits(one, other, edits))
     return write_table(near.select(F.greatest("one", "other").alias("later")).select("later.h1", "later.h2").distinct(), f"{folder}/later")
 
 
@@ -257,19 +270,26 @@ def near_long_lines(lines: DataFrame) -> DataFrame:
     """
     folder = work_dir(lines.sparkSession, "long-lines")
     # a lambda over one element holds the words as a value, so they are not computed again for every segment
-    looked_up = F.transform(F.array(_hashed_words(F.col("line"))), lambda words: F.struct(F.size(words).alias("words"), _segments(words).alias("segments")))[0]
-    index = lines.select("doc", "h1", looked_up.alias("found")).groupBy("h1").agg(F.min("doc").alias("doc"), F.first("found").alias("found"))
-    index = write_table(index, f"{folder}/index")
-    rows = index.select(F.struct("doc", "h1", "found.words").alias("one"), F.inline("found.segments"))
+    segments = F.transform(F.array(_hashed_words(F.col("line"))), _segments)[0]
+    index = write_table(lines.select("h1", segments.alias("segments")).groupBy("h1").agg(F.first("segments").alias("segments")), f"{folder}/index")
+    rows = index.select("h1", F.explode("segments").alias("found"))
+    rows = rows.select("h1", F.col("found").bitwiseAND(F.lit(-2)).alias("segment"), (F.col("found") % 2 != 0).alias("own"))
     shared = rows.groupBy("segment").agg(F.count("*").alias("n"), F.max("own").alias("own")).where("n > 1 and own").select("segment")
     met = write_table(_with_texts(rows, write_table(shared, f"{folder}/shared")), f"{folder}/met")
+
+    texts = _with_texts(lines, write_table(met.select("h1").distinct(), f"{folder}/wanted"))
+    texts = texts.groupBy("h1").agg(F.min(F.struct("doc", "body", "pos", "h1", "h2", _hashed_words(F.col("line")).alias("words"))).alias("line"))
+    texts = write_table(texts, f"{folder}/texts")
+    marks = write_table(texts.select("h1", F.struct("line.doc", "h1", F.size("line.words").alias("words"), *_parities(F.col("line.words"))).alias("one")), f"{folder}/marks")
+    met = write_table(met.join(marks, "h1").select("segment", "own", "one"), f"{folder}/marked")
+
     first = met.groupBy("segment").agg(F.min("one").alias("first"))
-    pairs = met.join(first, "segment").where(_could_meet("one", "first")).select("one.h1", F.col("first.h1").alias("g1"))
-    settled = _later_lines(lines, pairs, f"{folder}/first")
-    left = met.select("segment", "one", "own", "one.h1").join(settled, "h1", "left_anti").drop("h1")
+    pairs = met.join(first, "segment").where(_could_be_near("one", "first")).select("one.h1", F.col("first.h1").alias("g1"))
+    settled = _later_lines(texts, pairs, f"{folder}/first")
+    left = met.withColumn("h1", F.col("one.h1")).join(settled, "h1", "left_anti").select("segment", "own", "one")
     earlier = met.select("segment", F.col("one").alias("other"), F.col("own").alias("other_own"))
-    pairs = left.join(earlier, "segment").where((F.col("own") | F.col("other_own")) & (F.col("other.doc") <= F.col("one.doc")) & _could_meet("one", "other"))
-    return settled.union(_later_lines(lines, pairs.select("one.h1", F.col("other.h1").alias("g1")), f"{folder}/all"))
+    pairs = left.join(earlier, "segment").where((F.col("own") | F.col("other_own")) & (F.col("other.doc") <= F.col("one.doc")) & _could_be_near("one", "other"))
+    return settled.union(_later_lines(texts, pairs.select("one.h1", F.col("other.h1").alias("g1")), f"{folder}/all"))
 
 
 def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD, min_chars: int = MIN_CHARS, crowd: int = CROWD) -> DataFrame:
