@@ -2,6 +2,7 @@
 
 import math
 import os
+import time
 
 import numpy as np
 import pytest
@@ -282,3 +283,13 @@ def test_below_median_compares_with_completed_trials_at_the_step():
     assert below_median(0.19, 0, done) and not below_median(0.2, 0, done)
     assert below_median(0.34, 3, done) and not below_median(0.0, 9, done)
     assert not below_median(0.0, 0, done[:4] + [TrialResult("PRUNED", 1.0, {"curve": [1.0]})])
+
+
+def test_tile_masks_draw_each_tile_once_per_image(spark):
+    images = spark.range(0, 600, 1, 1).select(F.col("id").alias("image_id"), F.array_repeat(F.lit(7), 784).alias("pixels"))
+    start = time.perf_counter()
+    rows = S.tile_masks(images, "image_id").collect()
+    assert time.perf_counter() - start < 15  # drawing all tiles again for each pixel takes over half a minute
+    for r in rows:
+        tiles = np.array(r["mask"]).reshape(7, 4, 7, 4)
+        assert (tiles == tiles[:, :1, :, :1]).all() and r["masked_pixels"] == [0 if m else 7 for m in r["mask"]]
