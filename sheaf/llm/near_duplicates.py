@@ -33,8 +33,6 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Shingles that a task holds at once: postings of a bucket, or sets of a candidate group.
 TASK_SHINGLES = 1 << 20
-#: Cells of the table of shingle frequencies. Its size is fixed; it only orders shingles, so shared cells do no harm.
-CELLS = 1 << 22
 
 _STEP = 0xD6E8FEB86659FD93
 
@@ -186,47 +184,91 @@ def packed_sets(text: Column) -> Column:
     return sets_of(text)
 
 
-def _cell(codes: np.ndarray) -> np.ndarray:
-    return (codes % np.uint64(CELLS)).astype(np.int64)
+def _packed(rows: list[dict], key: str, columns: tuple[str, ...]) -> pa.Table:
+    return pa.Table.from_pylist(rows, pa.schema([(key, pa.int32()), *[(c, pa.binary()) for c in columns]]))
 
 
-def shingle_frequencies(sets: DataFrame) -> np.ndarray:
-    """How often shingles occur in ``sets``, by cell of a table of fixed size."""
-    pieces, width = 16, CELLS // 16
+_BY_CODE, _BY_SET = ("codes", "places", "sets"), ("sets", "codes", "often")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int32)
-        for batch in batches:
-            for row in batch.column("codes"):
-                np.add.at(total, _cell(np.frombuffer(row.as_py(), np.uint64)), 1)
-        rows = [{"piece": k, "counts": total[k * width : (k + 1) * width].tobytes()} for k in range(pieces)]
-        yield pa.RecordBatch.from_pylist(rows, pa.schema([("piece", pa.int32()), ("counts", pa.binary())]))
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.int32) for c in table["counts"])
-        return pa.table({"piece": table["piece"][:1], "counts": pa.array([total.astype(np.int32).tobytes()], pa.binary())})
-
-    schema = "piece int, counts binary"
-    found = sets.select("codes").mapInArrow(count, schema).groupBy("piece").applyInArrow(add, schema).collect()
-    by_piece = {r["piece"]: np.frombuffer(r["counts"], np.int32) for r in found}
-    return np.concatenate([by_piece.get(k, np.zeros(width, np.int32)) for k in range(pieces)])
-
-
-def rare_shingles(codes: Column, frequencies: np.ndarray, percent: int, spark: SparkSession) -> Column:
-    """The rarest shingles of a set, one of which any partner shares; those that occur once are left out."""
-    shared = spark.sparkContext.broadcast(frequencies)
-
-    @F.arrow_udf("array<bigint>")
-    def rare(sets: pa.Array) -> pa.Array:
-        out = []
-        for row in sets:
-            own = np.frombuffer(row.as_py(), np.uint64)
-            often = shared.value[_cell(own)]
-            first = np.lexsort((own, often))[: len(own) - least_overlap(len(own), percent) + 1]
-            out.append(own[first[often[first] > 1]].view(np.int64))
-        return pa.array(out, pa.list_(pa.int64()))
+def _codes_by_bucket(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Shingles of (owner, n, codes) with the sets that they stand in, packed per bucket of shingles."""
+    for batch in batches:
+        ends = np.cumsum(batch.column("n").to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1], TASK_SHINGLES), side="left"), len(ends))) if len(ends) else []
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            codes = [np.frombuffer(c.as_py(), np.uint64) for c in batch.column("codes")[low:high]]
+            size = np.array([len(c) for c in codes])
+            codes = np.concatenate(codes)
+            names = set_names(batch.column("owner")[low:high].to_numpy(zero_copy_only=False), codes, size)
+            place = np.repeat(np.arange(len(size), dtype=np.int32), size)
+            bucket = ((codes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            codes, place, at = codes[order], place[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
+            rows = []
+            for b in np.flatnonzero(np.diff(at)):
+                here, places = np.unique(place[at[b] : at[b + 1]], return_inverse=True)
+                rows.append({"bucket": int(b), "codes": codes[at[b] : at[b + 1]].tobytes(), "places": places.astype(np.int32).tobytes(), "sets": names[here].tobytes()})
+            yield from _packed(rows, "bucket", _BY_CODE).to_batches()
+
+
+def set_names(owners: np.ndarray, codes: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A 64-bit name of each set of each owner."""
+    return mix(set_keys(codes, np.append(0, np.cumsum(size)))[0].view(np.uint64) ^ mix(owners.astype(np.int64).view(np.uint64)))
+
+
+def _often(table: pa.Table, buckets: int) -> pa.Table:
+    """How often each shingle of a bucket occurs, for those in several sets, packed by ranges of sets."""
+    rows = table.to_pylist()
+    code = np.concatenate([np.frombuffer(r["codes"], np.uint64) for r in rows])
+    name = np.concatenate([np.frombuffer(r["sets"], np.uint64)[np.frombuffer(r["places"], np.int32)] for r in rows])
+    order = np.argsort(code)
+    code, name = code[order], name[order]
+    starts = np.flatnonzero(np.append(True, code[1:] != code[:-1]))
+    often = np.diff(np.append(starts, len(code)))
+    often = np.repeat(often, often)
+    code, name, often = code[often > 1], name[often > 1], often[often > 1]
+    order = np.argsort(name)
+    code, name, often = code[order], name[order], often[order].astype(np.int32)
+    at = np.searchsorted((name >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
+    parts = [(int(k), slice(at[k], at[k + 1])) for k in np.flatnonzero(np.diff(at))]
+    return _packed([{"part": k, "sets": name[s].tobytes(), "codes": code[s].tobytes(), "often": often[s].tobytes()} for k, s in parts], "part", _BY_SET)
+
+
+def _rarest(sets: pa.Table, found: pa.Table, percent: int) -> pa.Table:
+    """The rarest shingles of each set, one of which any partner shares; those in no other set are counted and left out."""
+    name, code, often = (np.concatenate([np.frombuffer(c.as_py(), kind) for c in found[column]] or [np.empty(0, kind)])
+                         for column, kind in zip(_BY_SET, (np.uint64, np.uint64, np.int32), strict=True))
+    order = np.lexsort((code, often, name))
+    name, code = name[order], code[order]
+    new = np.append(True, (name[1:] != name[:-1]) | (code[1:] != code[:-1]))[: len(name)]
+    name, code = name[new], code[new]
+    own, first = np.unique(sets["name"].to_numpy().view(np.uint64), return_index=True)
+    n, owner = (sets[c].to_numpy()[first] for c in ("n", "owner"))
+    begin, end = np.searchsorted(name, own, side="left"), np.searchsorted(name, own, side="right")
+    alone = n - (end - begin)
+    taken = np.clip(n - least_overlap(n, percent) + 1 - alone, 0, end - begin)
+    return pa.table({"owner": np.repeat(owner, taken), "code": code[ranges(begin, taken)].view(np.int64)}, pa.schema([("owner", pa.int64()), ("code", pa.int64())]))
+
+
+def rare_postings(sets: DataFrame, percent: int, task_shingles: int) -> DataFrame:
+    """(owner, code) of the rarest shingles of each set."""
+    buckets = 1 + int(sets.agg(F.sum("n")).first()[0] or 0) // task_shingles
+
+    @F.arrow_udf("bigint")
+    def name_of(owners: pa.Array, codes: pa.Array) -> pa.Array:
+        parts = [np.frombuffer(c.as_py(), np.uint64) for c in codes]
+        if not parts:
+            return pa.array([], pa.int64())
+        return pa.array(set_names(owners.to_numpy(zero_copy_only=False), np.concatenate(parts), np.array([len(p) for p in parts])).view(np.int64))
 
-    return rare(codes)
+    packed = sets.select("owner", F.col("n").cast("bigint").alias("n"), "codes").mapInArrow(partial(_codes_by_bucket, buckets=buckets), "bucket int, codes binary, places binary, sets binary")
+    often = packed.groupBy("bucket").applyInArrow(lambda t: _often(t, buckets), "part int, sets binary, codes binary, often binary")
+    named = sets.select("owner", F.col("n").cast("bigint").alias("n"), name_of("owner", "codes").alias("name"))
+    part = F.shiftright(F.shiftrightunsigned("name", 32) * buckets, 32).cast("int")
+    named = named.withColumn("part", part)
+    rarest = lambda own, found: _rarest(own, found, percent)
+    return named.groupBy("part").cogroup(often.groupBy("part")).applyInArrow(rarest, "owner bigint, code bigint")
 
 
 class PrefixTree:
@@ -326,9 +368,7 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT, task_shingles: int = T
     blocks, and every pair of blocks is a task, so a task stays bounded and no
     pair of sets is missed.
     """
-    spark = sets.sparkSession
-    rare = rare_shingles(F.col("codes"), shingle_frequencies(sets), percent, spark)
-    postings = sets.select("owner", F.explode(rare).alias("code"))
+    postings = rare_postings(sets, percent, task_shingles)
     ends = postings.groupBy("code").agg(F.min("owner").alias("least"), F.max("owner").alias("most")).where("least < most")
     ties = postings.join(ends.select("code", "least"), "code").where("owner > least").select(F.col("owner").alias("u"), F.col("least").alias("v"))
     groups = connected_components(ties)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sheaf.llm.components import connected_components
 from sheaf.llm.decontaminate import drop_contaminated, mark_contamination
 from sheaf.llm.line_dedup import drop_repeated_lines, within_edits
-from sheaf.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from sheaf.llm.near_duplicates import drop_near_duplicates, near_duplicates, rare_postings
 from sheaf.llm.neighbours import nearest_vectors
 from sheaf.llm.placement import fill_table, place
 
@@ -235,3 +235,17 @@ def test_chat_windows_hold_every_turn_once(spark):
         assert r["n_turns"] == len(own) and r["loss_chars"] == len(target)
         assert r["turns_sha256"] == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in own).encode()).hexdigest()
         assert r["loss_sha256"] == hashlib.sha256(target.encode()).hexdigest()
+
+
+def test_rare_shingles_follow_exact_counts(spark):
+    rnd = np.random.default_rng(5)
+    sets = [np.unique(np.append(rnd.integers(0, 1 << 63, 40, dtype=np.uint64), rnd.choice(np.arange(1, 61, dtype=np.uint64) << np.uint64(57), 160))) for _ in range(30)]
+    sets += [np.unique(np.append(s[5:], rnd.integers(0, 1 << 63, 3, dtype=np.uint64))) for s in sets[:20]]
+    often = dict(zip(*(x.tolist() for x in np.unique(np.concatenate(sets), return_counts=True)), strict=True))
+    expected = set()
+    for owner, codes in enumerate(sets):
+        first = sorted(codes.tolist(), key=lambda c: (often[c], c))[: len(codes) - -(-len(codes) * 80 // 100) + 1]
+        expected |= {(owner, c) for c in first if often[c] > 1}
+    rows = spark.createDataFrame([(i, len(s), s.tobytes()) for i, s in enumerate(sets)], "owner bigint, n bigint, codes binary")
+    found = rare_postings(rows, 80, 500).collect()
+    assert expected and sorted((r["owner"], r["code"] % (1 << 64)) for r in found) == sorted(expected)
