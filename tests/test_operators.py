@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheaf.functions.special import f_upper_p, t_two_sided_p
+from sheaf.operators import models as ML
 from sheaf.operators import network as N
 from sheaf.operators import split as S
 from sheaf.operators.metrics import auc_ks
@@ -217,6 +218,15 @@ def test_data_parallel_training_learns_planted_signal(spark):
     assert acc > 0.85
 
 
+def test_training_tables_use_all_cores_and_keep_partitions_bounded(spark):
+    rows = spark.range(60_000)
+    sized = ML.sized_for_fit(rows)
+    assert sized.rdd.getNumPartitions() == min(6, spark.sparkContext.defaultParallelism)
+    assert sized.count() == 60_000
+    sized.unpersist()
+    assert [ML.fit_partitions(n, 12) for n in (0, 7_000, 750_000, 4_500_000)] == [1, 1, 12, 23]
+
+
 def test_tick_ingest_rerun_does_not_duplicate_days(spark, sf_small, scratch):
     first = prices.tick_ingest(spark, sf_small, out_dir=scratch).count()
     second = prices.tick_ingest(spark, sf_small, out_dir=scratch).count()
