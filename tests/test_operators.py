@@ -218,6 +218,24 @@ def test_data_parallel_training_learns_planted_signal(spark):
     assert acc > 0.85
 
 
+@pytest.mark.parametrize("shards", [1, 3])
+def test_networks_trained_together_equal_those_trained_alone_in_fewer_jobs(spark, shards):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 4))
+    df = spark.createDataFrame([(i, [float(v) for v in x[i]], int(x[i, 0] > 0)) for i in range(400)], "id long, features array<double>, label int")
+    nets = [(N.NetSpec(4, 2, [6], "tanh", 0.2), 0.01, 3, 7), (N.NetSpec(4, 2, [5, 3], "relu", 0.0, "mse"), 0.003, 5, 8)]
+    data = N.shard(df, "id", shards)
+    data.count()
+    spark.sparkContext.setJobGroup(f"together-{shards}", "")
+    together = N.fit_together(data, nets, shards)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(f"together-{shards}")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == (1 if shards == 1 else 5)
+    for (spec, lr, epochs, seed), w in zip(nets, together, strict=True):
+        alone = N.fit_network(df, spec, "id", lr=lr, epochs=epochs, seed=seed, shards=shards, keep_last=True)
+        assert np.allclose(w, alone.weights)
+
+
 def test_training_tables_use_all_cores_and_keep_partitions_bounded(spark):
     rows = spark.range(60_000)
     sized = ML.sized_for_fit(rows)
