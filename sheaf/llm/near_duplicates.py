@@ -31,8 +31,10 @@ from sheaf.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-#: Shingles that a task holds at once: postings of a bucket, or sets of a candidate group.
+#: Shingles that a task holds at once as sets of a candidate group.
 TASK_SHINGLES = 1 << 20
+#: Shingles of a bucket. Counting sorts them with several columns beside, so a task needs about ten times their size.
+BUCKET_SHINGLES = 1 << 18
 
 _STEP = 0xD6E8FEB86659FD93
 
@@ -84,6 +86,11 @@ def first_shingles(n, percent: int):
     return np.minimum(n, n - least_overlap(n, percent) + shared_needed(n))
 
 
+def bucket_count(shingles: int, task_shingles: int = TASK_SHINGLES) -> int:
+    """Buckets that ``shingles`` are dealt into for counting."""
+    return 1 + shingles // min(task_shingles, BUCKET_SHINGLES)
+
+
 _POSTINGS = "bucket int, codes binary, places binary, owners binary, shared binary, known binary, counts binary"
 
 
@@ -253,7 +260,7 @@ def _rarest(sets: pa.Table, found: pa.Table, percent: int) -> pa.Table:
 
 def rare_postings(sets: DataFrame, percent: int, task_shingles: int) -> DataFrame:
     """(owner, code) of the rarest shingles of each set."""
-    buckets = 1 + int(sets.agg(F.sum("n")).first()[0] or 0) // task_shingles
+    buckets = bucket_count(int(sets.agg(F.sum("n")).first()[0] or 0), task_shingles)
 
     @F.arrow_udf("bigint")
     def name_of(owners: pa.Array, codes: pa.Array) -> pa.Array:
@@ -396,7 +403,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, task_shingles: int
     sets = write_table(docs.select("doc_id", set_columns(F.col("text")).alias("s")).select("doc_id", "s.n", "s.a", "s.b"), f"{folder}/sets")
     classes = sets.where("n > 0").groupBy("a", "b", "n").agg(F.min("doc_id").alias("owner"))
     total = sets.agg(F.sum("n")).first()[0] or 0
-    buckets = 1 + int(total) * (100 - percent + 10) // 100 // task_shingles
+    buckets = bucket_count(int(total) * (100 - percent + 10) // 100, task_shingles)
     packed = docs.mapInArrow(partial(_postings, buckets=buckets, percent=percent), _POSTINGS)
     counted = packed.groupBy("bucket").applyInArrow(lambda t: _count_shared(t, buckets), "part int, owners binary, counts binary")
     counted = counted.groupBy("part").applyInArrow(_add_counts, "a bigint, shared bigint")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sheaf.llm.components import connected_components
 from sheaf.llm.decontaminate import drop_contaminated, mark_contamination
 from sheaf.llm.line_dedup import drop_repeated_lines, within_edits
-from sheaf.llm.near_duplicates import drop_near_duplicates, near_duplicates, rare_postings
+from sheaf.llm.near_duplicates import bucket_count, drop_near_duplicates, near_duplicates, rare_postings
 from sheaf.llm.neighbours import nearest_vectors
 from sheaf.llm.placement import fill_table, place
 
@@ -249,3 +249,8 @@ def test_rare_shingles_follow_exact_counts(spark):
     rows = spark.createDataFrame([(i, len(s), s.tobytes()) for i, s in enumerate(sets)], "owner bigint, n bigint, codes binary")
     found = rare_postings(rows, 80, 500).collect()
     assert expected and sorted((r["owner"], r["code"] % (1 << 64)) for r in found) == sorted(expected)
+
+
+def test_counting_buckets_stay_small_in_any_corpus():
+    for shingles in (0, 1 << 18, 50_000_000, 6_000_000_000):
+        assert shingles / bucket_count(shingles) <= 1 << 18
