@@ -245,6 +245,10 @@ def test_training_tables_use_all_cores_and_keep_partitions_bounded(spark):
     assert [ML.fit_partitions(n, 12) for n in (0, 7_000, 750_000, 4_500_000)] == [1, 1, 12, 23]
 
 
+def test_shallow_boosted_trees_are_walked_without_cached_node_ids(spark):
+    assert not ML.boosting({}).getCacheNodeIds() and ML.forest({}).getCacheNodeIds()
+
+
 def test_tick_ingest_rerun_does_not_duplicate_days(spark, sf_small, scratch):
     first = prices.tick_ingest(spark, sf_small, out_dir=scratch).count()
     second = prices.tick_ingest(spark, sf_small, out_dir=scratch).count()
