@@ -327,6 +327,11 @@ def test_forest_search_prunes_logs_growth_and_does_not_depend_on_threads(spark,
     assert log.agg({"value": "max"}).first()[0] > 0.2
 
 
+def test_model_rows_are_prepared_once_and_read_from_files(spark, sf_mid):
+    for _, rows in (churn_models.feature_rows(spark, sf_mid),):
+        assert rows.inputFiles() and not any("subscribers.parquet" in f for f in rows.inputFiles())
+
+
 def test_folds_are_scored_by_models_of_the_other_folds(spark):
     from sheaf.operators import models as ML
 
