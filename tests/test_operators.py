@@ -249,6 +249,14 @@ def test_shallow_boosted_trees_are_walked_without_cached_node_ids(spark):
     assert not ML.boosting({}).getCacheNodeIds() and ML.forest({}).getCacheNodeIds()
 
 
+def test_fits_on_the_same_rows_can_share_their_shards(spark):
+    df = spark.createDataFrame([(i, [float(i % 5)], i % 2) for i in range(50)], "id int, features array<double>, label int")
+    for keep in (True, False):
+        N.fit_network(df, N.NetSpec(1, 1, [2], loss="bce"), "id", epochs=1, shards=2, keep_shards=keep)
+        shards = df.select("id", "features", "label").repartition(2, F.xxhash64("id")).sortWithinPartitions("id")
+        assert shards.storageLevel.useMemory is keep
+
+
 def test_tick_ingest_rerun_does_not_duplicate_days(spark, sf_small, scratch):
     first = prices.tick_ingest(spark, sf_small, out_dir=scratch).count()
     second = prices.tick_ingest(spark, sf_small, out_dir=scratch).count()
