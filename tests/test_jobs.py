@@ -328,7 +328,7 @@ def test_forest_search_prunes_logs_growth_and_does_not_depend_on_threads(spark,
 
 
 def test_model_rows_are_prepared_once_and_read_from_files(spark, sf_mid):
-    for _, rows in (churn_models.feature_rows(spark, sf_mid),):
+    for _, rows in (churn_models.feature_rows(spark, sf_mid), churn_models.stratified_rows(spark, sf_mid)):
         assert rows.inputFiles() and not any("subscribers.parquet" in f for f in rows.inputFiles())
 
 
