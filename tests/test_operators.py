@@ -249,6 +249,21 @@ def test_shallow_boosted_trees_are_walked_without_cached_node_ids(spark):
     assert not ML.boosting({}).getCacheNodeIds() and ML.forest({}).getCacheNodeIds()
 
 
+def test_forest_growth_scores_training_rows_in_one_pass(spark):
+    rng = np.random.default_rng(6)
+    # Made-up rows: the label follows the first feature.
+    rows = [(i, i % 4 > 0, [float(v) for v in x], int(x[0] > 0)) for i, x in enumerate(rng.normal(size=(400, 3)))]
+    df = ML.with_vector(spark.createDataFrame(rows, "id int, fitted boolean, features array<double>, label int")).persist()
+    steps = []
+    for trees, model, held in ML.grow_forest(df, {"total_estimators": 7, "max_depth": 3}, step=3):
+        assert held.where("fitted").isEmpty() and held.count() == 100
+        steps.append((trees, model))
+    assert [trees for trees, _ in steps] == [3, 6, 7]
+    score = lambda part: {r["id"]: r["scores"] for r in part.collect()}
+    again = score(ML.growth_scores(df, steps, ["id"]))
+    assert len(again) == 400 and all(again[i] == scores for i, scores in score(held).items())
+
+
 def test_fits_on_the_same_rows_can_share_their_shards(spark):
     df = spark.createDataFrame([(i, [float(i % 5)], i % 2) for i in range(50)], "id int, features array<double>, label int")
     for keep in (True, False):
