@@ -141,6 +141,22 @@ def decode(ids: Column, model_file: str) -> Column:
     return text_of(ids)
 
 
+def encode_and_decode(text: Column, model_file: str) -> Column:
+    """Struct of the ``ids`` of :func:`encode` and the ``text`` that they decode to.
+
+    One Python worker makes both, slice by slice; two functions would keep two workers and whole batches for each task.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for _, part in slices(batch):
+                ids = coder(model_file).encode(part)
+                yield pa.StructArray.from_arrays([ids, coder(model_file).decode(ids)], ["ids", "text"])
+
+    return coded(text)
+
+
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 

@@ -48,17 +48,18 @@ class FactorizationMachine:
         if not rows or labels.min() == labels.max():
             sure = 20.0 if len(rows) and labels[0] else -20.0
             return cls(np.zeros(1, np.int64) - 1, sure, np.zeros(1), np.zeros((1, rank)))
-        text = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        term, code = np.unique(np.concatenate(rows), return_inverse=True)
+        # text by text, as arrays over all terms of the sample would take many times its size
+        term = np.unique(np.concatenate(rows))
         share = labels @ importance / importance.sum()
-        seen = np.bincount(code, importance[text], len(term))
-        positive = np.bincount(code, (importance * labels)[text], len(term))
+        seen, positive = np.zeros(len(term)), np.zeros(len(term))
+        for row, weight, label in zip(rows, importance, labels, strict=True):
+            at = np.searchsorted(term, row)
+            seen[at] += weight
+            positive[at] += weight * label
         strength = np.abs(positive - share * seen) / np.sqrt(share * (1 - share) * seen + 1)
         chosen = np.sort(np.argsort(-strength, kind="stable")[:n_terms])
-        place = np.full(len(term), -1)
-        place[chosen] = np.arange(len(chosen))
-        keep = place[code] >= 0
-        code, text = place[code][keep], text[keep]
+        known = [np.flatnonzero(np.isin(term[chosen], row)) for row in rows]
+        code, text = np.concatenate(known), np.repeat(np.arange(len(rows)), [len(k) for k in known])
         bounds = np.searchsorted(text, np.arange(len(rows) + 1))
         random = np.random.default_rng(3)
         model = cls(term[chosen], float(np.log(share / (1 - share))), np.zeros(len(chosen)), random.normal(0, 0.01, (len(chosen), rank)))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -254,3 +255,32 @@ def test_rare_shingles_follow_exact_counts(spark):
 def test_counting_buckets_stay_small_in_any_corpus():
     for shingles in (0, 1 << 18, 50_000_000, 6_000_000_000):
         assert shingles / bucket_count(shingles) <= 1 << 18
+
+
+def test_pieces_and_their_text_come_from_one_python_step(spark):
+    from corpus_pipeline import to_pieces
+    from sheaf.llm.pieces import coder, default_model
+
+    texts = ["a plain line", None, "", "  two  spaces ", "naïve ▁ text\nwith a second line", "long " * 300_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    found = to_pieces(spark, docs, "")
+    assert found.columns == ["doc_id", "text", "ids"]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    model = coder(default_model()).model
+    for r in found.collect():
+        ids = model.encode(texts[r["doc_id"]] or "")
+        assert (r["ids"], r["text"]) == (ids, model.decode(ids))
+    assert to_pieces(spark, docs.where("false"), "").count() == 0
+
+
+def test_fitting_toxicity_needs_little_more_than_its_sample():
+    from sheaf.llm.toxicity import FactorizationMachine
+
+    rnd = np.random.default_rng(1)
+    rows = [np.unique(rnd.integers(0, 20_000, 4000)).astype(np.int32) for _ in range(500)]
+    labels = (np.arange(500) % 5 == 0).astype(float)
+    tracemalloc.start()
+    FactorizationMachine.fit(rows, labels, 1 + labels, epochs=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * sum(r.nbytes for r in rows)
